@@ -7,6 +7,8 @@ dislike exclusion as a correlated NOT EXISTS.
 
 from __future__ import annotations
 
+from cadence.plans.accounts_sql import NET_FEEDBACK
+
 # A stored interaction below zero for the same listener and track.
 _NOT_DISLIKED = """NOT EXISTS (SELECT 1 FROM interactions i
     WHERE i.user_id = {u}.user_id AND i.track_id = t.track_id AND i.feedback < 0)"""
@@ -127,6 +129,15 @@ SELECT request_id, user_id, track_id, bpm, CAST(pos AS INTEGER) AS pos FROM rank
 REQUEST_ANSWERS_ROWS = _RANKED + """
 SELECT request_id, user_id, track_id, bpm FROM ranked WHERE pos <= 1000"""
 
+_LIVE_DISLIKES = """NOT EXISTS (SELECT 1 FROM ({net}) d
+    WHERE d.user_id = bag.user_id AND d.track_id = bag.track_id AND d.feedback < 0)"""
+
+# Request answers with dislikes from stored scores plus all feedback events.
+LIVE_FEEDBACK_ANSWERS = REQUEST_ANSWERS_ROWS.replace(
+    "kept AS (SELECT * FROM bag WHERE " + _NOT_DISLIKED.format(u='bag').replace('t.track_id', 'bag.track_id') + ")",
+    "kept AS (SELECT * FROM bag WHERE " + _LIVE_DISLIKES.format(net=NET_FEEDBACK) + ")")
+assert LIVE_FEEDBACK_ANSWERS != REQUEST_ANSWERS_ROWS
+
 # Distinct tracks in 3/4 reachable through each request's known sources.
 TIME_SIGNATURE_MATCHES = f"""WITH parsed AS ({PARSED_REQUESTS}),
 src AS (SELECT request_id, user_id, target, lo, hi, unnest(known) AS source FROM parsed),
