@@ -78,37 +78,39 @@ def route_edges(lib: Library, tracks: DataFrame, routes: set[str]) -> DataFrame:
     """Edge table ``(parent_id, route, track_id, <track columns>)``.
 
     ``tracks`` is the already-filtered track table (track_id plus the
-    columns to carry, e.g. bpm, bin or time_signature).
+    columns to carry, e.g. bpm, bin or time_signature).  All one-hop
+    catalogue links meet the track filter in a single join; the artist ->
+    album -> track routes reuse its album_track part.
     """
     cols = [c for c in tracks.columns if c != "track_id"]
-    links = lib.catalog_links.select("parent_id", "relation", "child_id")
+    album_routes = {r: t for r, t in _ALBUM_ROUTES.items() if r in routes}
+    child_relations = [r for r in ("playlist_track", "artist_top_track", "album_track")
+                       if r in routes or (r == "album_track" and album_routes)]
     parts: list[DataFrame] = []
 
     if "track" in routes:
         parts.append(tracks.select(F.col("track_id").alias("parent_id"),
                                    F.lit("track").alias("route"), "track_id", *cols))
 
-    def child_edges(relation: str) -> DataFrame:
-        return (links.where(F.col("relation") == relation)
-                .select("parent_id", F.col("child_id").alias("track_id"))
-                .join(tracks, "track_id"))
-
-    for route in ("playlist_track", "artist_top_track", "album_track"):
-        if route in routes:
-            parts.append(child_edges(route).select(
-                "parent_id", F.lit(route).alias("route"), "track_id", *cols))
-
-    album_routes = {r: t for r, t in _ALBUM_ROUTES.items() if r in routes}
-    if album_routes:
-        types = _literal_map({t: r for r, t in album_routes.items()})
-        albums = (lib.albums.where(F.col("album_type").isin(*album_routes.values()))
-                  .select("album_id", types[F.col("album_type")].alias("route")))
-        artist_albums = (links.where(F.col("relation") == "artist_album")
-                         .select("parent_id", F.col("child_id").alias("album_id"))
-                         .join(albums, "album_id"))
-        album_tracks = child_edges("album_track").withColumnRenamed("parent_id", "album_id")
-        parts.append(artist_albums.join(album_tracks, "album_id")
-                     .select("parent_id", "route", "track_id", *cols))
+    if child_relations:
+        child = (lib.catalog_links.where(F.col("relation").isin(*child_relations))
+                 .select("parent_id", F.col("relation").alias("route"), F.col("child_id").alias("track_id"))
+                 .join(tracks, "track_id"))
+        direct = [r for r in child_relations if r in routes]
+        if direct:
+            parts.append(child.where(F.col("route").isin(*direct))
+                         .select("parent_id", "route", "track_id", *cols))
+        if album_routes:
+            types = _literal_map({t: r for r, t in album_routes.items()})
+            albums = (lib.albums.where(F.col("album_type").isin(*album_routes.values()))
+                      .select("album_id", types[F.col("album_type")].alias("route")))
+            artist_albums = (lib.catalog_links.where(F.col("relation") == "artist_album")
+                             .select("parent_id", F.col("child_id").alias("album_id"))
+                             .join(albums, "album_id"))
+            album_tracks = (child.where(F.col("route") == "album_track")
+                            .select(F.col("parent_id").alias("album_id"), "track_id", *cols))
+            parts.append(artist_albums.join(album_tracks, "album_id")
+                         .select("parent_id", "route", "track_id", *cols))
 
     edges = parts[0]
     for part in parts[1:]:
@@ -208,19 +210,18 @@ def match_tracks(lib: Library, requests: DataFrame, disliked: DataFrame | None =
     """Distinct (request_id, track_id) reachable inside each request's window."""
     parsed = parse_requests(requests)
     bag = request_bag(lib, parsed)
-    extra = [F.first("target").alias("target")] if with_target else []
-    rows = (bag.groupBy("request_id", "track_id")
-            .agg(F.first("user_id").alias("user_id"), F.first("bpm").alias("bpm"), *extra))
-    rows = drop_disliked(rows, stored_dislikes(lib) if disliked is None else disliked)
-    return rows.select("request_id", "user_id", "track_id", "bpm", *(["target"] if with_target else []))
+    # user_id and target follow from request_id, bpm from track_id, so a
+    # key-only distinct is the set of (request, track) pairs.
+    cols = ["request_id", "user_id", "track_id", "bpm", *(["target"] if with_target else [])]
+    rows = bag.select(*cols).distinct()
+    return drop_disliked(rows, stored_dislikes(lib) if disliked is None else disliked).select(*cols)
 
 
 def match_provenance(lib: Library, requests: DataFrame) -> DataFrame:
     """Matched tracks with the sources that yielded them and the path count."""
     bag = request_bag(lib, parse_requests(requests))
-    rows = (bag.groupBy("request_id", "track_id")
-            .agg(F.first("user_id").alias("user_id"), F.first("bpm").alias("bpm"),
-                 F.array_sort(F.collect_set("source")).alias("sources"),
+    rows = (bag.groupBy("request_id", "user_id", "track_id", "bpm")
+            .agg(F.array_sort(F.collect_set("source")).alias("sources"),
                  F.count(F.lit(1)).alias("paths")))
     return drop_disliked(rows, stored_dislikes(lib)).select(
         "request_id", "user_id", "track_id", "bpm", "sources", "paths")
@@ -268,9 +269,7 @@ def match_time_signature(lib: Library, requests: DataFrame, time_signature: int)
     edges = route_edges(lib, tracks, set(r for _, r in SOURCE_ROUTES.values()))
     anchors = request_anchors(lib, parsed, windowed=False)
     rows = (anchors.join(edges, ["parent_id", "route"])
-            .groupBy("request_id", "track_id")
-            .agg(F.first("user_id").alias("user_id"),
-                 F.first("time_signature").alias("time_signature")))
+            .select("request_id", "user_id", "track_id", "time_signature").distinct())
     return drop_disliked(rows, stored_dislikes(lib)).select(
         "request_id", "user_id", "track_id", "time_signature")
 

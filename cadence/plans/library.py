@@ -265,12 +265,21 @@ def load_stats(pages: DataFrame) -> DataFrame:
 
 
 def write_library(lib: Library, pages: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Merge the pages into every table and write them, entities first."""
-    write_table(pg.rejected_pages(pages), f"{out_dir}/quarantine")
-    written = {}
-    for name, df in merged_tables(lib, LoadChanges(pages)).items():
-        written[name] = write_table(df, f"{out_dir}/tables/{name}")
-    return written
+    """Merge the pages into every table and write them, entities first.
+
+    Each endpoint's pages are decoded once for the job's many consumers.
+    Returns the written tables and the per-load, per-endpoint report.
+    """
+    pg.keep_decoded(pages)
+    try:
+        write_table(pg.rejected_pages(pages), f"{out_dir}/quarantine")
+        written = {}
+        for name, df in merged_tables(lib, LoadChanges(pages)).items():
+            written[name] = write_table(df, f"{out_dir}/tables/{name}")
+        written["report"] = write_table(load_stats(pages), f"{out_dir}/report")
+        return written
+    finally:
+        pg.release_decoded(pages)
 
 
 def load_library(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,8 +287,7 @@ def load_library(spark: SparkSession, data_dir: str) -> DataFrame:
     report per load and endpoint what was read and rejected."""
     lib = _lib(spark, data_dir)
     out = new_run_dir(spark, "load_library")
-    write_library(lib, lib.api_pages, out)
-    return write_table(load_stats(lib.api_pages), f"{out}/report")
+    return write_library(lib, lib.api_pages, out)["report"]
 
 
 def _relation_rows(links: DataFrame, relation: str, a: str, b: str) -> DataFrame:

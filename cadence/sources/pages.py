@@ -95,11 +95,40 @@ def lower_json_keys(body: Column) -> Column:
         F.transform(tokens, lambda t: F.when(t.endswith(":"), F.lower(t)).otherwise(t)), "")
 
 
+def keep_decoded(pages: DataFrame) -> DataFrame:
+    """Mark a page frame so that each endpoint is decoded once and kept
+    (memory, then disk) for the several consumers of one job."""
+    pages._cadence_kept = {}
+    return pages
+
+
+def release_decoded(pages: DataFrame) -> None:
+    """Drop the kept decodes of a page frame (end of a job).  Cached plans
+    are matched by their logical plan, so a later job over a grown folder
+    must not find them."""
+    for df in getattr(pages, "_cadence_kept", {}).values():
+        df.unpersist()
+    pages._cadence_kept = None
+
+
+def _kept(pages: DataFrame, key: tuple, build) -> DataFrame:
+    memo = getattr(pages, "_cadence_kept", None)
+    if memo is None:
+        return build()
+    if key not in memo:
+        memo[key] = build().persist()
+    return memo[key]
+
+
 def decode(pages: DataFrame, endpoint: str) -> DataFrame:
     """Pages of one endpoint with their parsed document and reject reason.
 
     Columns: PAGE_COLUMNS, doc (declared struct), reason (null when accepted).
     """
+    return _kept(pages, ("decode", endpoint), lambda: _decode(pages, endpoint))
+
+
+def _decode(pages: DataFrame, endpoint: str) -> DataFrame:
     schema, _, _ = ENDPOINTS[endpoint]
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, S, True)])
     rows = pages.where(F.col("endpoint") == endpoint).select(
@@ -135,6 +164,10 @@ def page_items(pages: DataFrame, endpoint: str) -> DataFrame:
 
     Columns: PAGE_COLUMNS, pos, item, entry_null.
     """
+    return _kept(pages, ("items", endpoint), lambda: _page_items(pages, endpoint))
+
+
+def _page_items(pages: DataFrame, endpoint: str) -> DataFrame:
     _, path, wrapper = ENDPOINTS[endpoint]
     accepted = decode(pages, endpoint).where(F.col("reason").isNull())
     if path is None:

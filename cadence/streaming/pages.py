@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cadence.plans.library import load_stats, write_library
-from cadence.plans.store import write_table
+from cadence.plans.library import write_library
 from cadence.sources.tables import SCHEMAS, Library, read_stream
 from cadence.streaming.sinks import read_batches, write_batch
 
@@ -35,9 +34,7 @@ def publish(lib: Library, out_dir: str, version: str) -> DataFrame:
     """Merge all landed pages into every table (entities first) and return
     the per-load, per-endpoint report."""
     pages = landed_pages(lib.spark, out_dir)
-    target = f"{out_dir}/published/{version}"
-    write_library(lib, pages, target)
-    return write_table(load_stats(pages), f"{target}/report")
+    return write_library(lib, pages, f"{out_dir}/published/{version}")["report"]
 
 
 def run_page_ingest(spark: SparkSession, data_dir: str, out_dir: str,
