@@ -103,11 +103,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table's files as a stream (new files are new arrivals)."""
+    """Read one table's files as a stream (new files are new arrivals).
+
+    The table may be a single Parquet file or a folder of files; the glob
+    covers both, since the file source wants a folder or a pattern.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(table_path(data_dir, name) + "*")
 
 
 @dataclass
