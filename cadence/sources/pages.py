@@ -88,6 +88,13 @@ _NON_TEXT_VALUE = r'"(?:' + "|".join(_TEXT_KEYS) + r')"\s*:\s*[-0-9tf\[{]'
 PAGE_COLUMNS = ("load_id", "endpoint", "owner_id", "page_no", "landed_at", "body_hash")
 
 
+def _one_json_value(body: Column) -> Column:
+    """True when the body is exactly one complete JSON value: wrapped in
+    brackets it must parse as an array of one element, so truncation,
+    trailing text and a second value all fail."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+
+
 def lower_json_keys(body: Column) -> Column:
     """The body with every object key lower-cased and values untouched."""
     tokens = F.regexp_extract_all(body, F.lit(_JSON_TOKEN), 0)
@@ -134,7 +141,7 @@ def _decode(pages: DataFrame, endpoint: str) -> DataFrame:
     rows = pages.where(F.col("endpoint") == endpoint).select(
         "load_id", "endpoint", "owner_id", "page_no", "landed_at",
         F.xxhash64("body").alias("body_hash"),
-        F.expr("try_parse_json(body)").isNotNull().alias("_is_json"),
+        _one_json_value(F.col("body")).alias("_is_json"),
         lower_json_keys(F.col("body")).alias("_norm"))
     doc = F.from_json(F.col("_norm"), with_corrupt, {"columnNameOfCorruptRecord": CORRUPT,
                                                       "mode": "PERMISSIVE"})

@@ -48,6 +48,7 @@ def pages(spark):
                                                                  "instrumentallness": 0.5},
                                  {"id": "t1", "tempo": 121.5, "time_signature": 4, "instrumentallness": 0.25}]}),
         page("L1", "user_profile", "u1", 1, {"id": "u1", "EMAIL": "x@example.org", "followers": {"total": 3}}),
+        page("L1", "user_top_artists", "u1", 1, '{"items": []} trailing'),
     ]
     return spark.createDataFrame(rows, SCHEMAS["api_pages"])
 
@@ -61,7 +62,7 @@ def test_lower_json_keys(spark):
 def test_rejected_pages(pages):
     got = {(r.endpoint, r.reason) for r in pg.rejected_pages(pages).collect()}
     assert got == {("user_saved_tracks", "invalid_json"), ("playlist_tracks", "type_mismatch"),
-                   ("artist_top_tracks", "type_mismatch")}
+                   ("artist_top_tracks", "type_mismatch"), ("user_top_artists", "invalid_json")}
 
 
 def test_top_tracks_ranks_and_first_fields(pages):
