@@ -329,3 +329,35 @@ def preset_matches(lib: Library, approximate: bool = False, rsd: float = 0.01) -
     return (preset_cells(lib).join(counts, ["user_id", "preset_bpm"], "left")
             .select("user_id", "preset_bpm", "playlist_id",
                     F.coalesce("n", F.lit(0)).cast("bigint").alias(name)))
+
+
+# ------------------------------------------------------------- coverage
+
+def library_coverage(lib: Library) -> DataFrame:
+    """Per listener: distinct tracks reachable through all ten sources, how
+    many carry a usable tempo (bpm > 0, time signature > 0) and how many are
+    4/4.  Listeners whose library is mostly without tempo need a reload
+    before tempo matching can serve them."""
+    tracks = lib.tracks.select(
+        "track_id",
+        ((F.coalesce(F.col("bpm"), F.lit(0.0)) > 0)
+         & (F.coalesce(F.col("time_signature"), F.lit(0)) > 0)).alias("has_tempo"),
+        (F.coalesce(F.col("time_signature"), F.lit(0)) == MATCH_TIME_SIGNATURE).alias("four_four"))
+    edges = route_edges(lib, tracks, set(r for _, r in SOURCE_ROUTES.values()))
+    relation_routes: dict[str, list[str]] = {}
+    for relation, route in SOURCE_ROUTES.values():
+        relation_routes.setdefault(relation, [])
+        if route not in relation_routes[relation]:
+            relation_routes[relation].append(route)
+    route_lists = F.create_map(*[x for rel, rs in relation_routes.items()
+                                 for x in (F.lit(rel), F.array(*[F.lit(r) for r in rs]))])
+    anchors = (lib.user_links.where(F.col("relation").isin(*relation_routes))
+               .select("user_id", F.col("target_id").alias("parent_id"),
+                       F.explode(route_lists[F.col("relation")]).alias("route")))
+    reach = (anchors.join(edges, ["parent_id", "route"])
+             .select("user_id", "track_id", "has_tempo", "four_four").distinct())
+    return reach.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("tracks"),
+        F.count_if("has_tempo").alias("with_tempo"),
+        F.count_if("four_four").alias("four_four"),
+        F.round(F.count_if("has_tempo") / F.count(F.lit(1)), 6).alias("tempo_share"))

@@ -166,6 +166,11 @@ def preset_track_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.preset_matches(_lib(spark, data_dir), approximate=True)
 
 
+def listener_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listener: reachable tracks and how many have a usable tempo."""
+    return retrieval.library_coverage(_lib(spark, data_dir))
+
+
 # ---------------------------------------------------------------- export
 
 BRAND = "Cadence"

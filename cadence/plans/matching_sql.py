@@ -188,3 +188,22 @@ n AS (SELECT request_id, track_id, CAST((row_number() OVER (PARTITION BY request
     ORDER BY track_id COLLATE "C") - 1) // 100 AS INTEGER) AS chunk_no FROM m)
 SELECT request_id, chunk_no, list('spotify:track:' || track_id ORDER BY track_id COLLATE "C") AS uris
 FROM n GROUP BY request_id, chunk_no""")
+
+
+def _reach_all() -> str:
+    parts = []
+    for source, (relation, path) in _PATHS.items():
+        parts.append(f"""SELECT ul.user_id, t.track_id,
+        coalesce(t.bpm, 0) > 0 AND coalesce(t.time_signature, 0) > 0 AS has_tempo,
+        coalesce(t.time_signature, 0) = 4 AS four_four
+    FROM user_links ul
+        {path}
+    WHERE ul.relation = '{relation}'""")
+    return "\n    UNION ALL\n    ".join(parts)
+
+
+# Per listener: reachable tracks, those with a usable tempo, those in 4/4.
+LISTENER_COVERAGE = f"""WITH r AS (SELECT DISTINCT * FROM ({_reach_all()}))
+SELECT user_id, count(*) AS tracks, count_if(has_tempo) AS with_tempo, count_if(four_four) AS four_four,
+    round(count_if(has_tempo) / count(*), 6) AS tempo_share
+FROM r GROUP BY user_id"""

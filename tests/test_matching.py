@@ -74,3 +74,7 @@ def test_preset_estimates_within_bound(spark, sf001):
 
 def test_playlist_chunks(spark, sf001, duck001):
     assert_same(matching.playlist_chunk_rows(spark, sf001), duck001, sql.PLAYLIST_CHUNK_ROWS)
+
+
+def test_listener_coverage(spark, sf001, duck001):
+    assert_same(matching.listener_coverage(spark, sf001), duck001, sql.LISTENER_COVERAGE)
