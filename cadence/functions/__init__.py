@@ -2,10 +2,11 @@
 
 from cadence.functions.scalars import (
     decimal_text_value,
+    explode_bins,
     round_half_away,
     six_decimals,
     tempo_bin,
     window_bins,
 )
 
-__all__ = ["decimal_text_value", "round_half_away", "six_decimals", "tempo_bin", "window_bins"]
+__all__ = ["decimal_text_value", "explode_bins", "round_half_away", "six_decimals", "tempo_bin", "window_bins"]

@@ -49,15 +49,23 @@ def tempo_bin(x: Column) -> Column:
 
 
 def window_bins(lo: Column, hi: Column) -> Column:
-    """Distinct buckets covering every tempo in [lo, hi] (hi - lo <= 3).
+    """Buckets covering every tempo in [lo, hi] (hi - lo <= 3), distinct.
 
     floor(lo) + 0..4 covers the window for ordinary values; hi is added
-    for magnitudes where whole numbers are no longer one apart.
+    for magnitudes where whole numbers are no longer one apart.  Entries
+    outside [bucket(lo), bucket(hi)] are nulled, so callers explode and
+    drop nulls; no lambda is used, so the expression stays in generated code.
     """
     start = tempo_bin(lo)
     end = tempo_bin(hi)
-    steps = F.array(*[start + F.lit(float(k)) for k in range(5)], end)
-    return F.array_distinct(F.filter(steps, lambda b: (b >= start) & (b <= end)))
+    candidates = [start + F.lit(float(k)) for k in range(5)] + [end]
+    return F.array_distinct(F.array(*[F.when((b >= start) & (b <= end), b) for b in candidates]))
+
+
+def explode_bins(df, lo: str = "lo", hi: str = "hi", name: str = "bin"):
+    """One row per covering bucket of each row's [lo, hi] window."""
+    return (df.withColumn(name, F.explode(window_bins(F.col(lo), F.col(hi))))
+            .where(F.col(name).isNotNull()))
 
 
 def zero_if_null(c: Column, zero) -> Column:

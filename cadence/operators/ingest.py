@@ -216,19 +216,25 @@ TRACK_ENDPOINTS = ("user_top_tracks", "user_saved_tracks", "playlist_tracks",
 def track_copies(pages: DataFrame) -> DataFrame:
     """Every track copy met in a load: (load_id, track_id, endpoint, owner_id,
     name, artist_ids, album_id, popularity, duration_ms)."""
+    return track_copies_of(parse_top_tracks(pages), parse_saved_tracks(pages),
+                           parse_playlist_tracks(pages), parse_artist_top_tracks(pages),
+                           parse_album_tracks(pages))
+
+
+def track_copies_of(top: DataFrame, saved: DataFrame, playlist: DataFrame,
+                    artist_top: DataFrame, album: DataFrame) -> DataFrame:
     parts = [
-        parse_top_tracks(pages).select("load_id", "track_id", F.lit("user_top_tracks").alias("endpoint"),
-                                       F.col("user_id").alias("owner_id"), *TRACK_FIELDS),
-        parse_saved_tracks(pages).select("load_id", "track_id", F.lit("user_saved_tracks").alias("endpoint"),
-                                         F.col("user_id").alias("owner_id"), *TRACK_FIELDS),
-        parse_playlist_tracks(pages).select("load_id", "track_id", F.lit("playlist_tracks").alias("endpoint"),
-                                            F.col("playlist_id").alias("owner_id"), *TRACK_FIELDS),
-        parse_artist_top_tracks(pages).select("load_id", "track_id", F.lit("artist_top_tracks").alias("endpoint"),
-                                              F.col("artist_id").alias("owner_id"), *TRACK_FIELDS),
-        parse_album_tracks(pages).select("load_id", "track_id", F.lit("album_tracks").alias("endpoint"),
-                                         F.col("album_id").alias("owner_id"), "name", "artist_ids",
-                                         F.col("track_album_id").alias("album_id"), "popularity",
-                                         "duration_ms"),
+        top.select("load_id", "track_id", F.lit("user_top_tracks").alias("endpoint"),
+                   F.col("user_id").alias("owner_id"), *TRACK_FIELDS),
+        saved.select("load_id", "track_id", F.lit("user_saved_tracks").alias("endpoint"),
+                     F.col("user_id").alias("owner_id"), *TRACK_FIELDS),
+        playlist.select("load_id", "track_id", F.lit("playlist_tracks").alias("endpoint"),
+                        F.col("playlist_id").alias("owner_id"), *TRACK_FIELDS),
+        artist_top.select("load_id", "track_id", F.lit("artist_top_tracks").alias("endpoint"),
+                          F.col("artist_id").alias("owner_id"), *TRACK_FIELDS),
+        album.select("load_id", "track_id", F.lit("album_tracks").alias("endpoint"),
+                     F.col("album_id").alias("owner_id"), "name", "artist_ids",
+                     F.col("track_album_id").alias("album_id"), "popularity", "duration_ms"),
     ]
     out = parts[0]
     for p in parts[1:]:

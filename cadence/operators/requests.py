@@ -39,18 +39,24 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     Columns: request_id, user_id, valid, target, lo, hi, known, unknown.
     """
-    target = decimal_text_value(F.col("bpm"))
     tokens = _source_tokens(F.col("sources"))
-    return requests.select(
+    first = requests.select(
         "request_id",
         "user_id",
-        target.isNotNull().alias("valid"),
-        target.alias("target"),
-        (target - F.lit(TEMPO_TOLERANCE)).alias("lo"),
-        (target + F.lit(TEMPO_TOLERANCE)).alias("hi"),
+        decimal_text_value(F.col("bpm")).alias("target"),
         F.array_sort(F.array_distinct(F.filter(tokens, _is_known))).alias("known"),
         F.array_sort(F.array_distinct(F.filter(tokens, lambda t: ~_is_known(t)))).alias("unknown"),
     )
+    return first.select(
+        "request_id",
+        "user_id",
+        F.col("target").isNotNull().alias("valid"),
+        "target",
+        (F.col("target") - F.lit(TEMPO_TOLERANCE)).alias("lo"),
+        (F.col("target") + F.lit(TEMPO_TOLERANCE)).alias("hi"),
+        "known",
+        "unknown",
+    )
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.functions import tempo_bin, window_bins
+from cadence.functions import explode_bins, tempo_bin
 from cadence.operators.requests import SOURCE_NAMES, TEMPO_TOLERANCE, parse_requests
 from cadence.sources.tables import Library
 
@@ -172,11 +172,14 @@ def most_held_playlist(lib: Library) -> Column:
 
 # ------------------------------------------------------------ requests ---
 
-def request_anchors(lib: Library, parsed: DataFrame, windowed: bool = True) -> DataFrame:
+def request_anchors(lib: Library, parsed: DataFrame, windowed: bool = True,
+                    binned: bool = False, routes: set[str] | None = None) -> DataFrame:
     """Relation rows reached by each request's known sources.
 
     Columns: request_id, user_id, source, route, parent_id, and when
-    windowed also target, lo, hi.
+    windowed also target, lo, hi (and bin when binned: the window's
+    buckets are attached on the small request side, before the join).
+    ``routes`` keeps only sources following those routes.
     """
     reqs = parsed.where(F.col("valid")) if windowed else parsed
     extra = ["target", "lo", "hi"] if windowed else []
@@ -186,23 +189,40 @@ def request_anchors(lib: Library, parsed: DataFrame, windowed: bool = True) -> D
         "*",
         source_relation(F.col("source")).alias("relation"),
         source_route(F.col("source")).alias("route"))
-    links = lib.user_links.select("user_id", "relation", F.col("target_id").alias("parent_id"))
+    links = lib.user_links
+    if routes is not None:
+        per_source = per_source.where(F.col("route").isin(*routes))
+        relations = sorted({rel for rel, route in SOURCE_ROUTES.values() if route in routes})
+        links = links.where(F.col("relation").isin(*relations))
+    if binned:
+        per_source = explode_bins(per_source)
+    links = links.select("user_id", "relation", F.col("target_id").alias("parent_id"))
     return per_source.join(links, ["user_id", "relation"]).drop("relation")
 
 
-def request_bag(lib: Library, parsed: DataFrame, tracks: DataFrame | None = None) -> DataFrame:
+def request_bag(lib: Library, parsed: DataFrame) -> DataFrame:
     """Bag of (request_id, user_id, source, track_id, bpm, target) over all
-    valid requests' known sources, before dislikes are removed."""
+    valid requests' known sources, before dislikes are removed.
+
+    Sources linking tracks directly meet the track table one to one; the
+    others meet the catalogue edges on (parent, route, tempo bucket).
+    """
     valid = parsed.where(F.col("valid"))
-    bins = valid.select(F.explode(window_bins(F.col("lo"), F.col("hi"))).alias("bin")).distinct()
-    if tracks is None:
-        tracks = binned_tracks(lib, bins)
-    anchors = request_anchors(lib, parsed).withColumn(
-        "bin", F.explode(window_bins(F.col("lo"), F.col("hi"))))
-    edges = route_edges(lib, tracks, set(r for _, r in SOURCE_ROUTES.values()))
-    return (anchors.join(edges, ["parent_id", "route", "bin"])
-            .where(F.col("bpm").between(F.col("lo"), F.col("hi")))
-            .select("request_id", "user_id", "source", "track_id", "bpm", "target"))
+    bins = explode_bins(valid.select("lo", "hi")).select("bin").distinct()
+    tracks = binned_tracks(lib, bins)
+    out_cols = ["request_id", "user_id", "source", "track_id", "bpm", "target"]
+    in_window = F.col("bpm").between(F.col("lo"), F.col("hi"))
+
+    direct = request_anchors(lib, parsed, routes={"track"})
+    direct_rows = (direct.join(tracks.withColumnRenamed("track_id", "parent_id"), "parent_id")
+                   .where(in_window).withColumnRenamed("parent_id", "track_id").select(*out_cols))
+
+    hop_routes = set(r for _, r in SOURCE_ROUTES.values()) - {"track"}
+    anchors = request_anchors(lib, parsed, binned=True, routes=hop_routes)
+    edges = route_edges(lib, tracks, hop_routes)
+    hop_rows = (anchors.join(edges, ["parent_id", "route", "bin"])
+                .where(in_window).select(*out_cols))
+    return direct_rows.unionByName(hop_rows)
 
 
 def match_tracks(lib: Library, requests: DataFrame, disliked: DataFrame | None = None,
@@ -294,8 +314,7 @@ def preset_reach(lib: Library) -> DataFrame:
         "preset_bpm",
         (F.col("preset_bpm") - F.lit(TEMPO_TOLERANCE)).alias("lo"),
         (F.col("preset_bpm") + F.lit(TEMPO_TOLERANCE)).alias("hi"))
-    preset_bins = preset_bins.select("preset_bpm", "lo", "hi",
-                                     F.explode(window_bins(F.col("lo"), F.col("hi"))).alias("bin"))
+    preset_bins = explode_bins(preset_bins)
     tracks = (binned_tracks(lib, preset_bins.select("bin"))
               .join(preset_bins, "bin")
               .where(F.col("bpm").between(F.col("lo"), F.col("hi")))

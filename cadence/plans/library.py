@@ -9,6 +9,8 @@ relations, each to a fresh directory that is complete when its
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,27 +86,71 @@ def missing_child_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- changes
 
 class LoadChanges:
-    """All library changes carried by a set of landed pages."""
+    """All library changes carried by a set of landed pages.  Each parsed
+    endpoint is built on first use, so a job only plans what it needs."""
 
     def __init__(self, pages: DataFrame):
         self.pages = pages
-        self.times = load_times(pages)
-        self.top_tracks = ingest.parse_top_tracks(pages)
-        self.saved_tracks = ingest.parse_saved_tracks(pages)
-        self.playlists = ingest.parse_user_playlists(pages)
-        self.playlist_tracks = ingest.parse_playlist_tracks(pages)
-        self.top_artists = ingest.parse_top_artists(pages)
-        self.followed = ingest.parse_followed_artists(pages)
-        self.artist_top_tracks = ingest.parse_artist_top_tracks(pages)
-        self.artist_albums = ingest.parse_artist_albums(pages)
-        self.album_tracks = ingest.parse_album_tracks(pages)
-        self.saved_albums = ingest.parse_saved_albums(pages)
-        self.profiles = ingest.parse_user_profile(pages)
-        self.features = ingest.parse_audio_features(pages)
+
+    @cached_property
+    def times(self) -> DataFrame:
+        return load_times(self.pages)
+
+    @cached_property
+    def top_tracks(self) -> DataFrame:
+        return ingest.parse_top_tracks(self.pages)
+
+    @cached_property
+    def saved_tracks(self) -> DataFrame:
+        return ingest.parse_saved_tracks(self.pages)
+
+    @cached_property
+    def playlists(self) -> DataFrame:
+        return ingest.parse_user_playlists(self.pages)
+
+    @cached_property
+    def playlist_tracks(self) -> DataFrame:
+        return ingest.parse_playlist_tracks(self.pages)
+
+    @cached_property
+    def top_artists(self) -> DataFrame:
+        return ingest.parse_top_artists(self.pages)
+
+    @cached_property
+    def followed(self) -> DataFrame:
+        return ingest.parse_followed_artists(self.pages)
+
+    @cached_property
+    def artist_top_tracks(self) -> DataFrame:
+        return ingest.parse_artist_top_tracks(self.pages)
+
+    @cached_property
+    def artist_albums(self) -> DataFrame:
+        return ingest.parse_artist_albums(self.pages)
+
+    @cached_property
+    def album_tracks(self) -> DataFrame:
+        return ingest.parse_album_tracks(self.pages)
+
+    @cached_property
+    def saved_albums(self) -> DataFrame:
+        return ingest.parse_saved_albums(self.pages)
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return ingest.parse_user_profile(self.pages)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return ingest.parse_audio_features(self.pages)
+
+    def track_copies(self) -> DataFrame:
+        return ingest.track_copies_of(self.top_tracks, self.saved_tracks, self.playlist_tracks,
+                                      self.artist_top_tracks, self.album_tracks)
 
     # entity copies, one per (load, key), with load_time
     def tracks(self) -> DataFrame:
-        copies = ingest.track_copies(self.pages)
+        copies = self.track_copies()
         chosen = ingest.first_seen_tracks(copies, ingest.enrich_tracks(copies, self.features))
         return with_load_time(chosen, self.times)
 
