@@ -10,65 +10,73 @@ largest rank.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.sources.pages import order_key, page_items, valid_items
+from cadence.sources.pages import page_items, valid_items
 
 
-def _ids(arr: Column) -> Column:
-    return F.transform(F.coalesce(arr, F.array()), lambda x: x["id"])
+# Field expressions are written as SQL text: one expression per column
+# keeps plan building cheap however many columns a page object has.
 
+def _ids(arr: str) -> str:
+    return f"transform(coalesce({arr}, array()), x -> x.id)"
 
-def _urls(arr: Column) -> Column:
-    return F.transform(F.coalesce(arr, F.array()), lambda x: x["url"])
 
+def _urls(arr: str) -> str:
+    return f"transform(coalesce({arr}, array()), x -> x.url)"
 
-def _text(c: Column) -> Column:
-    return F.coalesce(c, F.lit(""))
 
+def _text(c: str) -> str:
+    return f"coalesce({c}, '')"
 
-def _num(c: Column) -> Column:
-    return F.coalesce(c, F.lit(0))
+
+def _int(c: str) -> str:
+    return f"cast(coalesce({c}, 0) as int)"
+
+
+def _double(c: str) -> str:
+    return f"cast(coalesce({c}, 0D) as double)"
+
+
+ORDER = "struct(page_no, landed_at, body_hash, pos) AS _order"
 
 
 def _first_per_key(rows: DataFrame, keys: list[str], fields: list[str],
                    ranked: bool = False) -> DataFrame:
     """One row per key: fields of the first occurrence, and the largest rank."""
-    aggs = [F.min_by(F.struct(*fields), F.col("_order")).alias("_first")]
+    aggs = [F.expr(f"min_by(struct({', '.join(fields)}), _order) AS _first")]
     if ranked:
-        aggs.append(F.max("rank").alias("rank"))
+        aggs.append(F.expr("max(rank) AS rank"))
     out = rows.groupBy(*keys).agg(*aggs)
     return out.select(*keys, *(["rank"] if ranked else []), "_first.*")
 
 
 def _ranked(items: DataFrame) -> DataFrame:
     """Number valid items from 1 within (load, owner) in page order."""
-    order = Window.partitionBy("load_id", "owner_id").orderBy(
-        "page_no", "landed_at", "body_hash", "pos")
-    return items.withColumn("rank", F.row_number().over(order))
-
-
-def _track_fields(t: Column) -> list[Column]:
-    return [
-        _text(t["name"]).alias("name"),
-        _ids(t["artists"]).alias("artist_ids"),
-        _text(t["album"]["id"]).alias("album_id"),
-        _num(t["popularity"]).cast("int").alias("popularity"),
-        _num(t["duration_ms"]).cast("int").alias("duration_ms"),
-    ]
+    return items.selectExpr(
+        "*", "row_number() OVER (PARTITION BY load_id, owner_id "
+             "ORDER BY page_no, landed_at, body_hash, pos) AS rank")
 
 
 TRACK_FIELDS = ["name", "artist_ids", "album_id", "popularity", "duration_ms"]
 
+_TRACK_EXPRS = [
+    f"{_text('item.name')} AS name",
+    f"{_ids('item.artists')} AS artist_ids",
+    f"{_text('item.album.id')} AS album_id",
+    f"{_int('item.popularity')} AS popularity",
+    f"{_int('item.duration_ms')} AS duration_ms",
+]
+
 
 def _tracks(pages: DataFrame, endpoint: str, owner: str, ranked: bool) -> DataFrame:
     items = valid_items(pages, endpoint)
     if ranked:
         items = _ranked(items)
-    rows = items.select(
-        "load_id", F.col("owner_id").alias(owner), F.col("item.id").alias("track_id"),
-        *(["rank"] if ranked else []), *_track_fields(F.col("item")), order_key().alias("_order"))
+    rows = items.selectExpr(
+        "load_id", f"owner_id AS {owner}", "item.id AS track_id",
+        *(["rank"] if ranked else []), *_TRACK_EXPRS, ORDER)
     keys = ["load_id", owner, "track_id"]
     out = _first_per_key(rows, keys, TRACK_FIELDS, ranked)
     return out.select(*keys, *(["rank"] if ranked else []), *TRACK_FIELDS)
@@ -92,31 +100,33 @@ def parse_artist_top_tracks(pages: DataFrame) -> DataFrame:
 
 def parse_album_tracks(pages: DataFrame) -> DataFrame:
     items = valid_items(pages, "album_tracks")
-    rows = items.select(
-        "load_id", F.col("owner_id").alias("album_id"), F.col("item.id").alias("track_id"),
-        _text(F.col("item.name")).alias("name"), _ids(F.col("item.artists")).alias("artist_ids"),
-        F.lit("").alias("track_album_id"), F.lit(0).alias("popularity"),
-        _num(F.col("item.duration_ms")).cast("int").alias("duration_ms"),
-        order_key().alias("_order"))
+    rows = items.selectExpr(
+        "load_id", "owner_id AS album_id", "item.id AS track_id",
+        f"{_text('item.name')} AS name", f"{_ids('item.artists')} AS artist_ids",
+        "'' AS track_album_id", "0 AS popularity", f"{_int('item.duration_ms')} AS duration_ms",
+        ORDER)
     fields = ["name", "artist_ids", "track_album_id", "popularity", "duration_ms"]
     return _first_per_key(rows, ["load_id", "album_id", "track_id"], fields)
 
 
 ARTIST_FIELDS = ["name", "genres", "popularity", "followers", "image_urls"]
 
+_ARTIST_EXPRS = [
+    f"{_text('item.name')} AS name",
+    "item.genres AS genres",
+    f"{_int('item.popularity')} AS popularity",
+    f"{_int('item.followers.total')} AS followers",
+    f"{_urls('item.images')} AS image_urls",
+]
+
 
 def _artists(pages: DataFrame, endpoint: str, ranked: bool) -> DataFrame:
     items = valid_items(pages, endpoint)
     if ranked:
         items = _ranked(items)
-    a = F.col("item")
-    rows = items.select(
-        "load_id", F.col("owner_id").alias("user_id"), a["id"].alias("artist_id"),
-        *(["rank"] if ranked else []),
-        _text(a["name"]).alias("name"), a["genres"].alias("genres"),
-        _num(a["popularity"]).cast("int").alias("popularity"),
-        _num(a["followers"]["total"]).cast("int").alias("followers"),
-        _urls(a["images"]).alias("image_urls"), order_key().alias("_order"))
+    rows = items.selectExpr(
+        "load_id", "owner_id AS user_id", "item.id AS artist_id",
+        *(["rank"] if ranked else []), *_ARTIST_EXPRS, ORDER)
     keys = ["load_id", "user_id", "artist_id"]
     out = _first_per_key(rows, keys, ARTIST_FIELDS, ranked)
     return out.select(*keys, *(["rank"] if ranked else []), *ARTIST_FIELDS)
@@ -133,20 +143,24 @@ def parse_followed_artists(pages: DataFrame) -> DataFrame:
 ALBUM_FIELDS = ["name", "album_type", "release_date", "artist_ids", "genres",
                 "available_markets", "popularity", "total_tracks", "image_urls"]
 
+_ALBUM_EXPRS = [
+    f"{_text('item.name')} AS name",
+    f"{_text('item.album_type')} AS album_type",
+    f"{_text('item.release_date')} AS release_date",
+    f"{_ids('item.artists')} AS artist_ids",
+    "item.genres AS genres",
+    "item.available_markets AS available_markets",
+    f"{_int('item.popularity')} AS popularity",
+    f"{_int('item.total_tracks')} AS total_tracks",
+    f"{_urls('item.images')} AS image_urls",
+]
+
 
 def _albums(pages: DataFrame, endpoint: str, owner: str, types: tuple[str, ...] | None) -> DataFrame:
     items = valid_items(pages, endpoint)
     if types:
         items = items.where(F.col("item.album_type").isin(*types))
-    a = F.col("item")
-    rows = items.select(
-        "load_id", F.col("owner_id").alias(owner), a["id"].alias("album_id"),
-        _text(a["name"]).alias("name"), _text(a["album_type"]).alias("album_type"),
-        _text(a["release_date"]).alias("release_date"), _ids(a["artists"]).alias("artist_ids"),
-        a["genres"].alias("genres"), a["available_markets"].alias("available_markets"),
-        _num(a["popularity"]).cast("int").alias("popularity"),
-        _num(a["total_tracks"]).cast("int").alias("total_tracks"),
-        _urls(a["images"]).alias("image_urls"), order_key().alias("_order"))
+    rows = items.selectExpr("load_id", f"owner_id AS {owner}", "item.id AS album_id", *_ALBUM_EXPRS, ORDER)
     return _first_per_key(rows, ["load_id", owner, "album_id"], ALBUM_FIELDS)
 
 
@@ -164,27 +178,23 @@ PLAYLIST_FIELDS = ["name", "description", "owner_id", "public", "followers", "im
 
 def parse_user_playlists(pages: DataFrame) -> DataFrame:
     items = valid_items(pages, "user_playlists")
-    p = F.col("item")
-    rows = items.select(
-        "load_id", F.col("owner_id").alias("user_id"), p["id"].alias("playlist_id"),
-        _text(p["name"]).alias("name"), _text(p["description"]).alias("description"),
-        _text(p["owner"]["id"]).alias("owner_id"),
-        F.coalesce(p["public"], F.lit(False)).alias("public"),
-        _num(p["followers"]["total"]).cast("int").alias("followers"),
-        _urls(p["images"]).alias("image_urls"), order_key().alias("_order"))
+    rows = items.selectExpr(
+        "load_id", "owner_id AS user_id", "item.id AS playlist_id",
+        f"{_text('item.name')} AS name", f"{_text('item.description')} AS description",
+        f"{_text('item.owner.id')} AS owner_id", "coalesce(item.public, false) AS public",
+        f"{_int('item.followers.total')} AS followers", f"{_urls('item.images')} AS image_urls",
+        ORDER)
     return _first_per_key(rows, ["load_id", "user_id", "playlist_id"], PLAYLIST_FIELDS)
 
 
 def parse_user_profile(pages: DataFrame) -> DataFrame:
     """One typed listener row per accepted profile page (empty id kept)."""
     items = page_items(pages, "user_profile")
-    u = F.col("item")
-    return items.select(
-        "load_id", _text(u["id"]).alias("user_id"), _text(u["email"]).alias("email"),
-        _text(u["display_name"]).alias("display_name"), _text(u["country"]).alias("country"),
-        _num(u["followers"]["total"]).cast("int").alias("followers"),
-        _text(u["product"]).alias("product"), _urls(u["images"]).alias("image_urls"),
-        "landed_at").distinct()
+    return items.selectExpr(
+        "load_id", f"{_text('item.id')} AS user_id", f"{_text('item.email')} AS email",
+        f"{_text('item.display_name')} AS display_name", f"{_text('item.country')} AS country",
+        f"{_int('item.followers.total')} AS followers", f"{_text('item.product')} AS product",
+        f"{_urls('item.images')} AS image_urls", "landed_at").distinct()
 
 
 FEATURE_FIELDS = ["tempo", "time_signature", "danceability", "energy", "instrumentalness", "valence"]
@@ -193,18 +203,14 @@ FEATURE_FIELDS = ["tempo", "time_signature", "danceability", "energy", "instrume
 def parse_audio_features(pages: DataFrame) -> DataFrame:
     """One feature row per (load, track); the last entry in page order wins."""
     items = valid_items(pages, "audio_features")
-    f = F.col("item")
-    rows = items.select(
-        "load_id", f["id"].alias("track_id"),
-        _num(f["tempo"]).cast("double").alias("tempo"),
-        _num(f["time_signature"]).cast("int").alias("time_signature"),
-        _num(f["danceability"]).cast("double").alias("danceability"),
-        _num(f["energy"]).cast("double").alias("energy"),
-        F.coalesce(f["instrumentalness"], f["instrumentallness"], F.lit(0.0)).alias("instrumentalness"),
-        _num(f["valence"]).cast("double").alias("valence"),
-        order_key().alias("_order"))
+    rows = items.selectExpr(
+        "load_id", "item.id AS track_id",
+        f"{_double('item.tempo')} AS tempo", f"{_int('item.time_signature')} AS time_signature",
+        f"{_double('item.danceability')} AS danceability", f"{_double('item.energy')} AS energy",
+        "coalesce(item.instrumentalness, item.instrumentallness, 0D) AS instrumentalness",
+        f"{_double('item.valence')} AS valence", ORDER)
     out = rows.groupBy("load_id", "track_id").agg(
-        F.max_by(F.struct(*FEATURE_FIELDS), F.col("_order")).alias("_last"))
+        F.expr(f"max_by(struct({', '.join(FEATURE_FIELDS)}), _order) AS _last"))
     return out.select("load_id", "track_id", "_last.*")
 
 

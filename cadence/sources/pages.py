@@ -98,8 +98,11 @@ def _one_json_value(body: Column) -> Column:
 def lower_json_keys(body: Column) -> Column:
     """The body with every object key lower-cased and values untouched."""
     tokens = F.regexp_extract_all(body, F.lit(_JSON_TOKEN), 0)
-    return F.array_join(
-        F.transform(tokens, lambda t: F.when(t.endswith(":"), F.lower(t)).otherwise(t)), "")
+    return F.array_join(F.transform(tokens, _lower_key), "")
+
+
+def _lower_key(t: Column) -> Column:
+    return F.when(t.endswith(":"), F.lower(t)).otherwise(t)
 
 
 def keep_decoded(pages: DataFrame) -> DataFrame:
