@@ -296,12 +296,20 @@ def match_time_signature(lib: Library, requests: DataFrame, time_signature: int)
 
 # --------------------------------------------------------------- presets ---
 
+# The preset table is a fixed dimension (one row per five BPM); larger
+# tables are refused rather than shipped to every task.
+MAX_PRESETS = 10_000
+
+
 def preset_cells(lib: Library) -> DataFrame:
     """Every (user_id, preset_bpm, playlist_id) for listeners in user_links.
 
-    The preset table is a fixed dimension of a few rows; it is attached to
-    every listener as a scalar array, not through a join.
+    The preset table is attached to every listener as one small array (a
+    scalar subquery), not through a join; its size is checked first.
     """
+    n = lib.tempo_presets.count()
+    if n > MAX_PRESETS:
+        raise ValueError(f"tempo_presets has {n} rows; at most {MAX_PRESETS} are supported")
     presets = lib.tempo_presets.select(
         F.collect_list(F.struct("preset_bpm", "playlist_id"))).scalar()
     users = lib.user_links.select("user_id").distinct()

@@ -38,3 +38,28 @@ def test_known_ids(spark, sf001):
     rows = df.collect()
     assert len({r.user_id for r in rows}) == len(rows)
     assert all(r.seen_in == sorted(set(r.seen_in)) for r in rows)
+
+
+def test_registration_boundaries(spark):
+    """Made-up profile pages: a new listener, one stale by a microsecond and
+    one exactly three days old (fresh)."""
+    import datetime as dt
+    import json
+
+    from cadence.operators.freshness import registration_status
+    from cadence.operators.ingest import parse_user_profile
+    from cadence.sources.tables import SCHEMAS
+
+    landed = dt.datetime(2026, 6, 10, 12, 0, 0)
+    pages = spark.createDataFrame(
+        [("L1", "user_profile", u, 1, json.dumps({"id": u}), landed) for u in ("new", "old", "edge")]
+        + [("L1", "user_profile", "old", 1, json.dumps({"id": "old"}), landed + dt.timedelta(hours=1))],
+        SCHEMAS["api_pages"])
+    three = dt.timedelta(days=3)
+    listeners = spark.createDataFrame(
+        [("old", None, None, None, 0, None, [], landed, landed - three - dt.timedelta(microseconds=1)),
+         ("edge", None, None, None, 0, None, [], landed, landed - three)],
+        SCHEMAS["listeners"])
+    got = {r.user_id: (r.status, r.needs_load) for r in
+           registration_status(parse_user_profile(pages), listeners).collect()}
+    assert got == {"new": ("new", True), "old": ("stale", True), "edge": ("fresh", False)}
