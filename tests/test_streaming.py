@@ -68,3 +68,19 @@ def test_page_stream_equals_batch(spark, sf001):
 
 def test_live_feedback_answers(spark, sf001, duck001):
     assert_same(matching.answer_requests_live_feedback(spark, sf001), duck001, msql.LIVE_FEEDBACK_ANSWERS)
+
+
+def test_replayed_batch_counts_once(spark):
+    """Two complete attempts of one batch (a replay after a crash between
+    writing and committing) are read as one."""
+    from cadence.streaming.sinks import read_batches, write_batch
+    from cadence.streaming.feedback import SCORE_SCHEMA
+
+    tmp = tempfile.mkdtemp(prefix="cadence-test-")
+    rows = spark.createDataFrame([("u", "t", 1), ("u", "t2", -1)], SCORE_SCHEMA)
+    write_batch(rows, f"{tmp}/scores", 0)
+    write_batch(rows, f"{tmp}/scores", 0)
+    write_batch(rows.limit(1), f"{tmp}/scores", 1)
+    got = read_batches(spark, f"{tmp}/scores", SCORE_SCHEMA).collect()
+    assert len(got) == 3
+    assert sorted(tuple(r) for r in got)[1:] == [("u", "t", 1), ("u", "t2", -1)]
