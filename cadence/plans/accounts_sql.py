@@ -85,3 +85,41 @@ UNION ALL SELECT 'artists', 'name', artist_id, length(name) FROM artists WHERE l
 UNION ALL SELECT 'playlists', 'playlist_id', playlist_id, length(playlist_id) FROM playlists WHERE length(playlist_id) > 255
 UNION ALL SELECT 'playlists', 'name', playlist_id, length(name) FROM playlists WHERE length(name) > 255
 UNION ALL SELECT 'playlists', 'owner_id', playlist_id, length(owner_id) FROM playlists WHERE length(owner_id) > 255"""
+
+# Nulls per declared not-null column, including columns with none.
+NULL_COUNTS = """SELECT 'listeners' AS table_name, 'user_id' AS column_name, count_if(user_id IS NULL) AS null_rows FROM listeners
+UNION ALL SELECT 'listeners', 'created_at', count_if(created_at IS NULL) FROM listeners
+UNION ALL SELECT 'listeners', 'updated_at', count_if(updated_at IS NULL) FROM listeners
+UNION ALL SELECT 'tracks', 'track_id', count_if(track_id IS NULL) FROM tracks
+UNION ALL SELECT 'tracks', 'created_at', count_if(created_at IS NULL) FROM tracks
+UNION ALL SELECT 'tracks', 'updated_at', count_if(updated_at IS NULL) FROM tracks
+UNION ALL SELECT 'tracks', 'name', count_if(name IS NULL) FROM tracks
+UNION ALL SELECT 'albums', 'album_id', count_if(album_id IS NULL) FROM albums
+UNION ALL SELECT 'albums', 'created_at', count_if(created_at IS NULL) FROM albums
+UNION ALL SELECT 'albums', 'updated_at', count_if(updated_at IS NULL) FROM albums
+UNION ALL SELECT 'albums', 'name', count_if(name IS NULL) FROM albums
+UNION ALL SELECT 'artists', 'artist_id', count_if(artist_id IS NULL) FROM artists
+UNION ALL SELECT 'artists', 'created_at', count_if(created_at IS NULL) FROM artists
+UNION ALL SELECT 'artists', 'updated_at', count_if(updated_at IS NULL) FROM artists
+UNION ALL SELECT 'artists', 'name', count_if(name IS NULL) FROM artists
+UNION ALL SELECT 'playlists', 'playlist_id', count_if(playlist_id IS NULL) FROM playlists
+UNION ALL SELECT 'playlists', 'created_at', count_if(created_at IS NULL) FROM playlists
+UNION ALL SELECT 'playlists', 'updated_at', count_if(updated_at IS NULL) FROM playlists
+UNION ALL SELECT 'playlists', 'name', count_if(name IS NULL) FROM playlists
+UNION ALL SELECT 'playlists', 'owner_id', count_if(owner_id IS NULL) FROM playlists
+UNION ALL SELECT 'user_links', 'user_id', count_if(user_id IS NULL) FROM user_links
+UNION ALL SELECT 'user_links', 'relation', count_if(relation IS NULL) FROM user_links
+UNION ALL SELECT 'user_links', 'target_id', count_if(target_id IS NULL) FROM user_links
+UNION ALL SELECT 'user_links', 'created_at', count_if(created_at IS NULL) FROM user_links
+UNION ALL SELECT 'user_links', 'updated_at', count_if(updated_at IS NULL) FROM user_links
+UNION ALL SELECT 'user_links', 'rank', count_if(rank IS NULL AND relation IN ('top_track', 'top_artist')) FROM user_links
+UNION ALL SELECT 'catalog_links', 'parent_id', count_if(parent_id IS NULL) FROM catalog_links
+UNION ALL SELECT 'catalog_links', 'relation', count_if(relation IS NULL) FROM catalog_links
+UNION ALL SELECT 'catalog_links', 'child_id', count_if(child_id IS NULL) FROM catalog_links
+UNION ALL SELECT 'catalog_links', 'created_at', count_if(created_at IS NULL) FROM catalog_links
+UNION ALL SELECT 'catalog_links', 'updated_at', count_if(updated_at IS NULL) FROM catalog_links
+UNION ALL SELECT 'catalog_links', 'rank', count_if(rank IS NULL AND relation = 'artist_top_track') FROM catalog_links
+UNION ALL SELECT 'interactions', 'user_id', count_if(user_id IS NULL) FROM interactions
+UNION ALL SELECT 'interactions', 'track_id', count_if(track_id IS NULL) FROM interactions
+UNION ALL SELECT 'interactions', 'created_at', count_if(created_at IS NULL) FROM interactions
+UNION ALL SELECT 'interactions', 'updated_at', count_if(updated_at IS NULL) FROM interactions"""

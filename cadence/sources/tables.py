@@ -116,12 +116,16 @@ def read_stream(spark: SparkSession, data_dir: str, name: str,
 
 @dataclass
 class Library:
-    """Lazy handles on the tables of one data folder."""
+    """Lazy handles on the tables of one data folder.  ``paths`` points
+    single tables elsewhere, e.g. at the output of an earlier load."""
 
     spark: SparkSession
     data_dir: str
+    paths: dict[str, str] | None = None
 
     def table(self, name: str) -> DataFrame:
+        if self.paths and name in self.paths:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.paths[name])
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property

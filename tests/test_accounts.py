@@ -17,6 +17,7 @@ CASES = [
     (accounts.broken_references, sql.BROKEN_REFERENCES),
     (accounts.shared_emails, sql.SHARED_EMAILS),
     (accounts.over_length_values, sql.OVER_LENGTH_VALUES),
+    (accounts.null_counts, sql.NULL_COUNTS),
 ]
 
 
