@@ -47,6 +47,12 @@ def disliked_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         feedback.net_feedback(lib.feedback_events, lib.interactions, lib.listeners, lib.tracks))
 
 
+def feedback_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of arrival: events, accepted, refused, likes, dislikes, net, late."""
+    lib = _lib(spark, data_dir)
+    return feedback.daily_feedback(lib.feedback_events, lib.listeners, lib.tracks)
+
+
 # ----------------------------------------------------------- freshness
 
 def stale_listeners(spark: SparkSession, data_dir: str, now: dt.datetime = SNAPSHOT_TIME) -> DataFrame:

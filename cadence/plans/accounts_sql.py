@@ -123,3 +123,17 @@ UNION ALL SELECT 'interactions', 'user_id', count_if(user_id IS NULL) FROM inter
 UNION ALL SELECT 'interactions', 'track_id', count_if(track_id IS NULL) FROM interactions
 UNION ALL SELECT 'interactions', 'created_at', count_if(created_at IS NULL) FROM interactions
 UNION ALL SELECT 'interactions', 'updated_at', count_if(updated_at IS NULL) FROM interactions"""
+
+# Per day of arrival: feedback health counts.
+FEEDBACK_BY_DAY = """WITH e AS (SELECT * FROM feedback_events QUALIFY row_number() OVER (PARTITION BY event_id) = 1),
+c AS (SELECT CAST(received_at AS DATE) AS day,
+    CASE WHEN feedback = 'LIKE' THEN 1 WHEN feedback = 'DISLIKE' THEN -1 ELSE 0 END AS code,
+    track_id <> '' AND feedback IS NOT NULL AND feedback <> ''
+        AND user_id IN (SELECT user_id FROM listeners) AND track_id IN (SELECT track_id FROM tracks) AS counted,
+    date_diff('microsecond', event_time, received_at) > 86400000000 AS late
+    FROM e)
+SELECT day, count(*) AS events, count_if(counted) AS accepted, count_if(NOT counted) AS refused,
+    count_if(counted AND code = 1) AS likes, count_if(counted AND code = -1) AS dislikes,
+    count_if(counted AND code = 0) AS other,
+    CAST(coalesce(sum(CASE WHEN counted THEN code END), 0) AS BIGINT) AS net, count_if(late) AS late
+FROM c GROUP BY day"""

@@ -18,6 +18,7 @@ CASES = [
     (accounts.shared_emails, sql.SHARED_EMAILS),
     (accounts.over_length_values, sql.OVER_LENGTH_VALUES),
     (accounts.null_counts, sql.NULL_COUNTS),
+    (accounts.feedback_by_day, sql.FEEDBACK_BY_DAY),
 ]
 
 
