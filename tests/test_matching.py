@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same
+from conftest import assert_same, spark_rows
 
 from cadence.operators.requests import SOURCE_NAMES
 from cadence.plans import matching
@@ -78,3 +78,25 @@ def test_playlist_chunks(spark, sf001, duck001):
 
 def test_listener_coverage(spark, sf001, duck001):
     assert_same(matching.listener_coverage(spark, sf001), duck001, sql.LISTENER_COVERAGE)
+
+
+def test_source_order_and_repeats_do_not_matter(spark, sf001):
+    """Reversing and repeating each request's source list changes nothing."""
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from cadence.operators import retrieval
+    from cadence.sources.tables import Library
+
+    lib = Library(spark, sf001)
+    tokens = F.split(F.coalesce("sources", F.lit("")), ",", -1)
+    shuffled = lib.bpm_requests.withColumn(
+        "sources", F.when(F.col("sources").isNull(), F.lit(None)).otherwise(
+            F.array_join(F.concat(F.reverse(tokens), tokens), ",")))
+    path = tempfile.mkdtemp(prefix="cadence-test-") + "/bpm_requests"
+    shuffled.write.parquet(path)
+    other = Library(spark, sf001, paths={"bpm_requests": path})
+    a = spark_rows(retrieval.match_tracks(lib, lib.bpm_requests))
+    b = spark_rows(retrieval.match_tracks(other, other.bpm_requests))
+    assert a == b and sum(a.values()) > 0
