@@ -40,26 +40,31 @@ def quarantined_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pg.rejected_pages(_lib(spark, data_dir).api_pages)
 
 
-def _parse_job(fn):
+def _parse_job(fn, endpoint: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(_lib(spark, data_dir).api_pages)
+        pages = _lib(spark, data_dir).api_pages
+        out = new_run_dir(spark, f"parse_{endpoint}")
+        rejected = pg.rejected_pages(pages.where(F.col("endpoint") == endpoint))
+        write_table(rejected, f"{out}/quarantine")
+        return fn(pages)
     job.__name__ = fn.__name__.replace("parse_", "landed_")
-    job.__doc__ = f"Typed rows from landed pages ({fn.__name__.replace('parse_', '').replace('_', ' ')})."
+    job.__doc__ = (f"Typed rows from landed {endpoint} pages; rejected pages are written "
+                   "to a quarantine table first.")
     return job
 
 
-landed_user_profile = _parse_job(ingest.parse_user_profile)
-landed_top_tracks = _parse_job(ingest.parse_top_tracks)
-landed_saved_tracks = _parse_job(ingest.parse_saved_tracks)
-landed_user_playlists = _parse_job(ingest.parse_user_playlists)
-landed_playlist_tracks = _parse_job(ingest.parse_playlist_tracks)
-landed_top_artists = _parse_job(ingest.parse_top_artists)
-landed_followed_artists = _parse_job(ingest.parse_followed_artists)
-landed_artist_top_tracks = _parse_job(ingest.parse_artist_top_tracks)
-landed_artist_albums = _parse_job(ingest.parse_artist_albums)
-landed_album_tracks = _parse_job(ingest.parse_album_tracks)
-landed_saved_albums = _parse_job(ingest.parse_saved_albums)
-landed_audio_features = _parse_job(ingest.parse_audio_features)
+landed_user_profile = _parse_job(ingest.parse_user_profile, "user_profile")
+landed_top_tracks = _parse_job(ingest.parse_top_tracks, "user_top_tracks")
+landed_saved_tracks = _parse_job(ingest.parse_saved_tracks, "user_saved_tracks")
+landed_user_playlists = _parse_job(ingest.parse_user_playlists, "user_playlists")
+landed_playlist_tracks = _parse_job(ingest.parse_playlist_tracks, "playlist_tracks")
+landed_top_artists = _parse_job(ingest.parse_top_artists, "user_top_artists")
+landed_followed_artists = _parse_job(ingest.parse_followed_artists, "user_followed_artists")
+landed_artist_top_tracks = _parse_job(ingest.parse_artist_top_tracks, "artist_top_tracks")
+landed_artist_albums = _parse_job(ingest.parse_artist_albums, "artist_albums")
+landed_album_tracks = _parse_job(ingest.parse_album_tracks, "album_tracks")
+landed_saved_albums = _parse_job(ingest.parse_saved_albums, "user_saved_albums")
+landed_audio_features = _parse_job(ingest.parse_audio_features, "audio_features")
 
 
 def enriched_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,51 +243,60 @@ def _project(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns)
 
 
+def _write_merged(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write one merged table to a new run folder and read it back."""
+    return write_table(df, f"{new_run_dir(spark, 'merge_' + name)}/{name}")
+
+
 def merged_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The track table after every load's chosen copies are merged."""
+    """The track table after every load's chosen copies are merged (written)."""
     lib = _lib(spark, data_dir)
     t = merge_entities(lib.tracks, LoadChanges(lib.api_pages).tracks(), "track_id", TRACK_MERGE_FIELDS)
-    return _project(t, ["track_id", *TRACK_MERGE_FIELDS, "created_at", "updated_at"])
+    return _project(_write_merged(spark, "tracks", t),
+                    ["track_id", *TRACK_MERGE_FIELDS, "created_at", "updated_at"])
 
 
 def merged_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listener table after landed profiles are merged."""
+    """The listener table after landed profiles are merged (written)."""
     lib = _lib(spark, data_dir)
-    return merge_entities(lib.listeners, LoadChanges(lib.api_pages).listener_rows(), "user_id", LISTENER_FIELDS)
+    return _write_merged(spark, "listeners", merge_entities(
+        lib.listeners, LoadChanges(lib.api_pages).listener_rows(), "user_id", LISTENER_FIELDS))
 
 
 def merged_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artist table after top and followed artists are merged."""
+    """The artist table after top and followed artists are merged (written)."""
     lib = _lib(spark, data_dir)
-    return merge_entities(lib.artists, LoadChanges(lib.api_pages).artists(), "artist_id", ARTIST_MERGE_FIELDS)
+    return _write_merged(spark, "artists", merge_entities(
+        lib.artists, LoadChanges(lib.api_pages).artists(), "artist_id", ARTIST_MERGE_FIELDS))
 
 
 def merged_albums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The album table after saved and artist albums are merged."""
+    """The album table after saved and artist albums are merged (written)."""
     lib = _lib(spark, data_dir)
     a = merge_entities(lib.albums, LoadChanges(lib.api_pages).albums(), "album_id", ALBUM_MERGE_FIELDS)
-    return _project(a, ["album_id", *ALBUM_MERGE_FIELDS, "created_at", "updated_at"])
+    return _project(_write_merged(spark, "albums", a),
+                    ["album_id", *ALBUM_MERGE_FIELDS, "created_at", "updated_at"])
 
 
 def merged_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The playlist table after user playlists are merged."""
+    """The playlist table after user playlists are merged (written)."""
     lib = _lib(spark, data_dir)
-    return merge_entities(lib.playlists, LoadChanges(lib.api_pages).playlist_rows(), "playlist_id",
-                          PLAYLIST_MERGE_FIELDS)
+    return _write_merged(spark, "playlists", merge_entities(
+        lib.playlists, LoadChanges(lib.api_pages).playlist_rows(), "playlist_id", PLAYLIST_MERGE_FIELDS))
 
 
 def merged_user_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """user_links after the six user relations of every load are merged."""
+    """user_links after the six user relations of every load are merged;
+    the entity tables are written first, then the relations."""
     lib = _lib(spark, data_dir)
-    return merge_links(lib.user_links, LoadChanges(lib.api_pages).user_link_pairs(), USER_LINK_KEYS,
-                       "relation", ("top_track", "top_artist"))
+    return write_library(lib, lib.api_pages, new_run_dir(spark, "merge_user_links"))["user_links"]
 
 
 def merged_catalog_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """catalog_links after playlist, artist and album relations are merged."""
+    """catalog_links after playlist, artist and album relations are merged;
+    the entity tables are written first, then the relations."""
     lib = _lib(spark, data_dir)
-    return merge_links(lib.catalog_links, LoadChanges(lib.api_pages).catalog_link_pairs(), CATALOG_LINK_KEYS,
-                       "relation", ("artist_top_track",))
+    return write_library(lib, lib.api_pages, new_run_dir(spark, "merge_catalog_links"))["catalog_links"]
 
 
 # ------------------------------------------------------------- full load
