@@ -138,6 +138,31 @@ LIVE_FEEDBACK_ANSWERS = REQUEST_ANSWERS_ROWS.replace(
     "kept AS (SELECT * FROM bag WHERE " + _LIVE_DISLIKES.format(net=NET_FEEDBACK) + ")")
 assert LIVE_FEEDBACK_ANSWERS != REQUEST_ANSWERS_ROWS
 
+# One answer per valid request: count, user, bounds and the kept track -> bpm map.
+REQUEST_ANSWERS = _RANKED + """,
+kept_rows AS (SELECT * FROM ranked WHERE pos <= 1000)
+SELECT p.request_id, p.user_id AS user,
+    CAST(count(k.track_id) AS INTEGER) AS count, p.lo AS min, p.hi AS max,
+    coalesce(map_from_entries(list({'k': k.track_id, 'v': k.bpm}) FILTER (WHERE k.track_id IS NOT NULL)),
+             MAP {}) AS tracks
+FROM parsed p LEFT JOIN kept_rows k ON k.request_id = p.request_id
+WHERE p.valid
+GROUP BY p.request_id, p.user_id, p.lo, p.hi"""
+
+# The playlist each valid request creates (brand 'Cadence', prefix 'spotify:track:').
+PLAYLISTS_TO_CREATE = _REQUEST_BAG + """,
+m AS (SELECT DISTINCT request_id, track_id FROM kept)
+SELECT p.request_id, p.user_id,
+    'Cadence ' || CAST(CAST(round(p.target) AS BIGINT) AS VARCHAR) || ' BPM' AS name,
+    'This playlist was created by Cadence. All songs in this playlist have a BPM range of '
+        || printf('%.6f', p.lo) || '-' || printf('%.6f', p.hi) AS description,
+    false AS public,
+    list('spotify:track:' || m.track_id ORDER BY m.track_id COLLATE "C") AS uris,
+    CAST(ceil(count(*) / 100.0) AS INTEGER) AS chunks
+FROM parsed p JOIN m ON m.request_id = p.request_id
+WHERE p.valid
+GROUP BY p.request_id, p.user_id, p.target, p.lo, p.hi"""
+
 # Distinct tracks in 3/4 reachable through each request's known sources.
 TIME_SIGNATURE_MATCHES = f"""WITH parsed AS ({PARSED_REQUESTS}),
 src AS (SELECT request_id, user_id, target, lo, hi, unnest(known) AS source FROM parsed),

@@ -100,3 +100,11 @@ def test_source_order_and_repeats_do_not_matter(spark, sf001):
     a = spark_rows(retrieval.match_tracks(lib, lib.bpm_requests))
     b = spark_rows(retrieval.match_tracks(other, other.bpm_requests))
     assert a == b and sum(a.values()) > 0
+
+
+def test_request_answers(spark, sf001, duck001):
+    assert_same(matching.request_answers(spark, sf001), duck001, sql.REQUEST_ANSWERS)
+
+
+def test_playlists_to_create(spark, sf001, duck001):
+    assert_same(matching.playlists_to_create(spark, sf001), duck001, sql.PLAYLISTS_TO_CREATE)
