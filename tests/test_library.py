@@ -38,3 +38,14 @@ def test_answer_requests_side_tables(spark, sf001):
     assert rejected.count() == parsed.where("NOT valid").count()
     assert set(rejected.columns) == {"request_id", "user_id", "bpm", "reason"}
     assert unknown.count() == parsed.where("size(unknown) > 0").count()
+
+
+def test_command_line_lists_and_runs(spark, sf0001, capsys, tmp_path):
+    from cadence.__main__ import jobs, main
+
+    assert "answer_requests" in jobs() and "load_library" in jobs()
+    assert main(["--list"]) == 0
+    assert "recommendation_seeds" in capsys.readouterr().out
+    out = tmp_path / "seeds"
+    assert main(["recommendation_seeds", sf0001, "--out", str(out)]) == 0
+    assert spark.read.parquet(str(out)).columns == ["user_id", "artist_id", "seed_no"]
