@@ -66,7 +66,3 @@ def explode_bins(df, lo: str = "lo", hi: str = "hi", name: str = "bin"):
     """One row per covering bucket of each row's [lo, hi] window."""
     return (df.withColumn(name, F.explode(window_bins(F.col(lo), F.col(hi))))
             .where(F.col(name).isNotNull()))
-
-
-def zero_if_null(c: Column, zero) -> Column:
-    return F.coalesce(c, F.lit(zero))

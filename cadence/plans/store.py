@@ -31,17 +31,6 @@ def shared_root(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/cadence"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give local sessions a checkpoint folder when none is configured."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            if not spark.sparkContext.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-            root = tempfile.mkdtemp(prefix="cadence-ckpt-")
-        spark.sparkContext.setCheckpointDir(root)
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     run = time.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     return f"{shared_root(spark)}/{job}/{run}"
