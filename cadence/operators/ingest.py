@@ -260,9 +260,14 @@ def enrich_tracks(copies: DataFrame, features: DataFrame) -> DataFrame:
         F.col("tempo").isNotNull().alias("has_features"))
 
 
-def first_seen_tracks(copies: DataFrame, enriched: DataFrame) -> DataFrame:
+def first_seen_tracks(copies: DataFrame, features: DataFrame) -> DataFrame:
     """The copy of each track a load writes: complete album first, then
-    endpoint order, then owner id; tempo from the same load's features."""
+    endpoint order, then owner id; tempo and time signature from the same
+    load's features (zeros without), as enrich_tracks gives them.
+
+    The chosen copy is already one row per (load, track), so it meets the
+    features directly instead of going through the enriched copy list.
+    """
     endpoint_rank = F.create_map(*[x for i, e in enumerate(TRACK_ENDPOINTS)
                                    for x in (F.lit(e), F.lit(i))])
     pref = F.struct((F.col("album_id") == "").alias("no_album"),
@@ -272,9 +277,12 @@ def first_seen_tracks(copies: DataFrame, enriched: DataFrame) -> DataFrame:
               .agg(F.min_by(F.struct(*TRACK_FIELDS, F.col("endpoint").alias("source_endpoint")),
                             pref).alias("_c"))
               .select("load_id", "track_id", "_c.*"))
-    return chosen.join(enriched.select("load_id", "track_id", "bpm", "time_signature"),
-                       ["load_id", "track_id"]).select(
-        "load_id", "track_id", *TRACK_FIELDS, "bpm", "time_signature", "source_endpoint")
+    feats = features.select("load_id", "track_id", "tempo", F.col("time_signature").alias("_ts"))
+    return chosen.join(feats, ["load_id", "track_id"], "left").select(
+        "load_id", "track_id", *TRACK_FIELDS,
+        F.coalesce("tempo", F.lit(0.0)).alias("bpm"),
+        F.coalesce("_ts", F.lit(0)).alias("time_signature"),
+        "source_endpoint")
 
 
 # Child pages a load should hold for the items it met.

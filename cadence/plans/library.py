@@ -76,8 +76,7 @@ def enriched_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def chosen_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one copy per load and track that is written, complete copies first."""
     pages = _lib(spark, data_dir).api_pages
-    copies = ingest.track_copies(pages)
-    return ingest.first_seen_tracks(copies, ingest.enrich_tracks(copies, ingest.parse_audio_features(pages)))
+    return ingest.first_seen_tracks(ingest.track_copies(pages), ingest.parse_audio_features(pages))
 
 
 def missing_child_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +154,7 @@ class LoadChanges:
 
     # entity copies, one per (load, key), with load_time
     def tracks(self) -> DataFrame:
-        copies = self.track_copies()
-        chosen = ingest.first_seen_tracks(copies, ingest.enrich_tracks(copies, self.features))
+        chosen = ingest.first_seen_tracks(self.track_copies(), self.features)
         return with_load_time(chosen, self.times)
 
     def artists(self) -> DataFrame:

@@ -91,8 +91,8 @@ def test_enrich_and_first_seen(pages):
     enriched = {r.track_id: r for r in ingest.enrich_tracks(copies, ingest.parse_audio_features(pages)).collect()}
     assert enriched["t1"].bpm == 121.5 and enriched["t1"].has_features
     assert enriched["t4"].bpm == 0.0 and enriched["t4"].time_signature == 0 and not enriched["t4"].has_features
-    chosen = {r.track_id: r for r in ingest.first_seen_tracks(copies, ingest.enrich_tracks(
-        copies, ingest.parse_audio_features(pages))).collect()}
+    chosen = {r.track_id: r for r in ingest.first_seen_tracks(
+        copies, ingest.parse_audio_features(pages)).collect()}
     assert chosen["t1"].source_endpoint == "user_top_tracks" and chosen["t1"].bpm == 121.5
 
 
