@@ -340,11 +340,12 @@ def write_library(lib: Library, pages: DataFrame, out_dir: str) -> dict[str, Dat
         pg.release_decoded(pages)
 
 
-def load_library(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_library(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The full library load: quarantine, merge and write all tables, and
-    report per load and endpoint what was read and rejected."""
+    report per load and endpoint what was read and rejected.  ``out_dir``
+    (new, not existing) chooses where; by default a new run folder."""
     lib = _lib(spark, data_dir)
-    out = new_run_dir(spark, "load_library")
+    out = out_dir or new_run_dir(spark, "load_library")
     return write_library(lib, lib.api_pages, out)["report"]
 
 

@@ -128,13 +128,15 @@ def write_request_side_tables(lib: Library, out_dir: str) -> None:
     write_table(unknown_sources(parse_requests(requests)), f"{out_dir}/unknown_sources")
 
 
-def answer_requests(spark: SparkSession, data_dir: str, n: int = retrieval.DEFAULT_CAP) -> DataFrame:
+def answer_requests(spark: SparkSession, data_dir: str, n: int = retrieval.DEFAULT_CAP,
+                    out_dir: str | None = None) -> DataFrame:
     """The tempo-request job: up to n nearest matching tracks per request.
 
-    Writes rejected requests and unknown source names beside the answer.
+    Writes rejected requests and unknown source names beside the answer,
+    under ``out_dir`` (new) or a new run folder.
     """
     lib = _lib(spark, data_dir)
-    out = new_run_dir(spark, "answer_requests")
+    out = out_dir or new_run_dir(spark, "answer_requests")
     write_request_side_tables(lib, out)
     rows = retrieval.capped_matches(lib, lib.bpm_requests, n)
     return write_table(rows.select("request_id", "user_id", "track_id", "bpm"), f"{out}/matches")

@@ -84,3 +84,12 @@ def test_replayed_batch_counts_once(spark):
     got = read_batches(spark, f"{tmp}/scores", SCORE_SCHEMA).collect()
     assert len(got) == 3
     assert sorted(tuple(r) for r in got)[1:] == [("u", "t", 1), ("u", "t2", -1)]
+
+
+def test_stream_job_resumes_in_same_folder(spark, sf001):
+    from cadence.plans.streams import request_stream_answers
+
+    out = tempfile.mkdtemp(prefix="cadence-test-") + "/requests"
+    first = request_stream_answers(spark, sf001, out_dir=out).count()
+    again = request_stream_answers(spark, sf001, out_dir=out).count()
+    assert first == again > 0
