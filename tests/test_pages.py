@@ -9,6 +9,8 @@ import datetime as dt
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cadence.operators import ingest
 from cadence.operators.merge import merge_entities, merge_links
@@ -130,3 +132,30 @@ def test_merge_links_ranked_and_insert_only(spark):
     assert rows[("top_track", "t")].rank == 1 and rows[("top_track", "t")].updated_at == t1
     assert rows[("saved_track", "t")].updated_at == dt.datetime(2025, 1, 1)
     assert rows[("saved_track", "t9")].created_at == t1 and rows[("saved_track", "t9")].rank is None
+
+
+item_strategy = st.one_of(st.none(), st.tuples(st.sampled_from(["", "t1", "t2", "t3", "t4"]),
+                                               st.sampled_from(["x", "y", "z"])))
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.lists(item_strategy, max_size=5), min_size=1, max_size=3))
+def test_top_track_ranks_equal_brute_force(spark, page_items_list):
+    """Made-up ranked pages: valid items are numbered 1.. in page then
+    position order; a repeated track keeps its largest rank and the name
+    of its first occurrence."""
+    rows = []
+    for page_no, items in enumerate(page_items_list, start=1):
+        body = {"items": [None if it is None else {"id": it[0], "name": it[1]} for it in items]}
+        rows.append(page("L1", "user_top_tracks", "u1", page_no, body))
+    df = spark.createDataFrame(rows, SCHEMAS["api_pages"])
+    expected, rank = {}, 0
+    for items in page_items_list:
+        for it in items:
+            if it is None or it[0] == "":
+                continue
+            rank += 1
+            name = expected.get(it[0], (None, it[1]))[1]
+            expected[it[0]] = (rank, name)
+    got = {r.track_id: (r.rank, r.name) for r in ingest.parse_top_tracks(df).collect()}
+    assert got == expected
