@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.bpe import decode, encode
+from cadence.llm.language import identify, learn_languages
 from cadence.llm.mixing import mix_sources
+from cadence.llm.quality import learn_quality, quality
+from cadence.llm.repeats import cut_repeats
 from cadence.llm.sharding import shard_by_size
 
 
@@ -41,3 +44,29 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     mix = mix_sources(sized, "doc_id", "source", "size", lambda i: (5, 2, 1)[i % 3])
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"),
                       "source", "shards")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language from trees learned on four fifths of the labelled documents."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    langs, trees = learn_languages(docs.where(~held_out), "doc_id", "text", "lang")
+    found = docs.select("doc_id", held_out.alias("held_out"), identify(docs, "text", langs, trees).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with a model learned on two thirds of the labelled documents."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = learn_quality(docs.where(~held_out).join(labels, "doc_id"), "doc_id", "text", "quality")
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality(docs, "text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut passages of 50 words and more that an earlier document has; counts and a checksum of what is kept."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return cut_repeats(docs, "doc_id", "text").select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
