@@ -11,6 +11,7 @@ from cadence.llm.mixing import mix_sources
 from cadence.llm.quality import learn_quality, quality
 from cadence.llm.repeats import cut_repeats
 from cadence.llm.sharding import shard_by_size
+from cadence.llm.similar import similar_documents
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +71,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return cut_repeats(docs, "doc_id", "text").select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of near-copies that each document belongs to: five-word shingles, similarity 0.8 or more."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return similar_documents(docs, "doc_id", "text")

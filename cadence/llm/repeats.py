@@ -64,9 +64,9 @@ def pack(docs: np.ndarray, keys: np.ndarray, buckets: int, kind: str) -> pa.Reco
         "keys": pa.array([keys[edges[a]:edges[b]].tobytes() for a, b in zip(firsts, lasts, strict=True)], pa.binary())})
 
 
-def unpack(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
+def unpack(table: pa.Table, kind: str, ids: str | np.dtype = "<i8") -> tuple[np.ndarray, np.ndarray]:
     docs, counts, keys = (np.frombuffer(b"".join(table.column(c).to_pylist()), t)
-                          for c, t in (("docs", "<i8"), ("counts", "<u4"), ("keys", kind)))
+                          for c, t in (("docs", ids), ("counts", "<u4"), ("keys", kind)))
     return np.repeat(docs, counts), keys
 
 
