@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.bpe import decode, encode
+from cadence.llm.chat import perspectives
+from cadence.llm.hamming import nearest_vectors
 from cadence.llm.language import identify, learn_languages
 from cadence.llm.mixing import mix_sources
 from cadence.llm.quality import learn_quality, quality
 from cadence.llm.repeats import cut_repeats
 from cadence.llm.sharding import shard_by_size
 from cadence.llm.similar import similar_documents
+from cadence.llm.vectors import usable
+from cadence.llm.voronoi import largest_products
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +81,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of near-copies that each document belongs to: five-word shingles, similarity 0.8 or more."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return similar_documents(docs, "doc_id", "text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings, about, of every hundredth one."""
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").where(
+        usable("embedding") & F.expr("exists(embedding, x -> x <> 0)"))
+    return nearest_vectors(rows.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector")), F.col("id") % 100 == 0, 10)
+
+
+def largest_embedding_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding, in steps of 1/256 per component."""
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").where(usable("embedding"))
+    steps = F.expr("transform(embedding, x -> floor(256 * double(x)))")
+    return largest_products(rows.select(F.col("vec_id").alias("id"), steps.alias("vector")), F.col("id") % 50 == 0, 5)
+
+
+def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training example for each of its participants."""
+    turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
+    return perspectives(turns, "conv_id", "turn", "role", "text")

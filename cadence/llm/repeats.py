@@ -89,11 +89,12 @@ def shared_keys(docs: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndar
     return order, np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]]) if len(order) else order
 
 
-def cut_repeats(documents: DataFrame, doc_id: str, text: str, window: int = WINDOW) -> DataFrame:
+def cut_repeats(documents: DataFrame, doc_id: str, text: str, window: int = WINDOW, join_words: bool = True) -> DataFrame:
     """Drop every word covered by a window that also begins in a document with a smaller id.
 
     Returns the given columns with ``n_words``, ``n_removed`` and ``kept``: the kept words joined by
-    single blanks.  Null and empty texts have no words.  Rows without an id are compared with
+    single blanks; without ``join_words``, a text that loses nothing stays as it is.  Null and empty texts
+    have no words.  Rows without an id are compared with
     nothing; rows that share an id are not compared with each other.
     """
     block = window // 2
@@ -162,8 +163,11 @@ def cut_repeats(documents: DataFrame, doc_id: str, text: str, window: int = WIND
                     edges[at] += 1
                     edges[at + window] -= 1
                     stay = np.cumsum(edges[:-1]) == 0
-                text = data[starts[0]:ends[-1]].tobytes().split() if len(own) else []
-                kept.append(b" ".join([w for w, s in zip(text, stay.tolist(), strict=True) if s] if not stay.all() else text))
+                if stay.all() and not join_words:
+                    kept.append((batch.column("text")[row].as_py() or "").encode())
+                else:
+                    text = data[starts[0]:ends[-1]].tobytes().split() if len(own) else []
+                    kept.append(b" ".join([w for w, s in zip(text, stay.tolist(), strict=True) if s]))
                 counts.append(len(own))
                 removed.append(len(own) - int(stay.sum()))
             columns = {c: batch.column(c) for c in batch.schema.names if c.startswith("own_")}
