@@ -32,11 +32,11 @@ from cadence.llm.stretches import BYTE_VALUES, running_sums, stretch_keys
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 WORD_END = "</w>"
 #: Encoded words that a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 #: Beyond so many bytes a word is merged with a queue.
 LONG_WORD = 64
 #: Texts are encoded together until they have so many words.
-WORDS_TOGETHER = 200_000
+WORDS_TOGETHER = 100_000
 NEVER = np.iinfo(np.int64).max
 AT_END = np.uint64(0x5851F42D4C957F2D)
 
@@ -57,9 +57,6 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         size = max([*vocab.values(), *self.special.values()]) + 1
-        self.strings = [""] * size
-        for token, i in [*vocab.items(), *self.special.items()]:
-            self.strings[i] = token
         letters = {c: b for b, c in enumerate(byte_letters())}
         spelled = {t: (bytes(letters[c] for c in t.removesuffix(WORD_END)), t.endswith(WORD_END)) for t in vocab}
         self.first_ids = np.zeros((2, 256), np.int64)   # of single bytes: inside a word, at its end
@@ -275,11 +272,14 @@ def encode(spark: SparkSession, text: Column, vocabulary: str | None = None) ->
 
 def decode(spark: SparkSession, ids: Column, vocabulary: str | None = None) -> Column:
     """The text that packed token ids stand for; null ids give an empty text."""
-    shared = spark.sparkContext.broadcast(read_vocabulary(vocabulary))
+    spec = json.loads(read_vocabulary(vocabulary))
+    ids_of = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    strings_of = {i: token for token, i in ids_of.items()}
+    shared = spark.sparkContext.broadcast([strings_of.get(i, "") for i in range(max(strings_of) + 1)])
 
     @arrow_udf("string")
     def token_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        strings = Vocabulary(shared.value).strings
+        strings = shared.value
         for batch in batches:
             yield pa.array([" ".join([strings[t] for t in np.frombuffer(x.as_py() or b"", "<u4").tolist()])
                             for x in batch], pa.string())
