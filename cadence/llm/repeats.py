@@ -179,12 +179,13 @@ def cut_repeats(documents: DataFrame, doc_id: str, text: str, window: int = WIND
         return found.groupBy("doc").agg(F.collect_list("keys").alias(name))
 
     hits = whole.mapInArrow(probe, PACKED).groupBy("bucket").applyInArrow(match, "doc long, keys binary")
-    repeats = (whole.join(gathered(hits, "hits"), "doc", "left").mapInArrow(windows_at_hits, PACKED)
-               .groupBy("bucket").applyInArrow(later_copies, "doc long, keys binary"))
-    own = [F.col(c).alias(f"own_{i}") for i, c in enumerate(documents.columns) if c != text]
+    # Both joins take the same columns, so the texts are shuffled once.
     names = [c for c in documents.columns if c != text]
-    fields = [f"own_{i} {documents.schema[c].dataType.simpleString()}" for i, c in enumerate(documents.columns) if c != text]
-    met = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"), *own).join(
-        gathered(repeats, "repeats"), "doc", "left")
+    rows = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"),
+                            *[F.col(c).alias(f"own_{i}") for i, c in enumerate(names)])
+    repeats = (rows.join(gathered(hits, "hits"), "doc", "left").mapInArrow(windows_at_hits, PACKED)
+               .groupBy("bucket").applyInArrow(later_copies, "doc long, keys binary"))
+    fields = [f"own_{i} {documents.schema[c].dataType.simpleString()}" for i, c in enumerate(names)]
+    met = rows.join(gathered(repeats, "repeats"), "doc", "left")
     cut = met.mapInArrow(keep, ", ".join([*fields, "n_words long", "n_removed long", "kept string"]))
     return cut.toDF(*names, "n_words", "n_removed", "kept")
