@@ -296,24 +296,22 @@ def match_time_signature(lib: Library, requests: DataFrame, time_signature: int)
 
 # --------------------------------------------------------------- presets ---
 
-# The preset table is a fixed dimension (one row per five BPM); larger
-# tables are refused rather than shipped to every task.
-MAX_PRESETS = 10_000
+# Listeners meet the presets in so many parts.
+PRESET_PARTS = 8
 
 
 def preset_cells(lib: Library) -> DataFrame:
     """Every (user_id, preset_bpm, playlist_id) for listeners in user_links.
 
-    The preset table is attached to every listener as one small array (a
-    scalar subquery), not through a join; its size is checked first.
+    Each preset lies in one part, by a hash, and each listener visits all
+    parts, so this is an equi-join for a preset table of any size.
     """
-    n = lib.tempo_presets.count()
-    if n > MAX_PRESETS:
-        raise ValueError(f"tempo_presets has {n} rows; at most {MAX_PRESETS} are supported")
     presets = lib.tempo_presets.select(
-        F.collect_list(F.struct("preset_bpm", "playlist_id"))).scalar()
-    users = lib.user_links.select("user_id").distinct()
-    return users.select("user_id", F.inline(presets))
+        "preset_bpm", "playlist_id",
+        F.pmod(F.xxhash64("preset_bpm", "playlist_id"), F.lit(PRESET_PARTS)).cast("int").alias("part"))
+    users = lib.user_links.select("user_id").distinct().select(
+        "user_id", F.explode(F.sequence(F.lit(0), F.lit(PRESET_PARTS - 1))).alias("part"))
+    return users.join(presets, "part").select("user_id", "preset_bpm", "playlist_id")
 
 
 def preset_reach(lib: Library) -> DataFrame:

@@ -15,7 +15,7 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Let the per-request top-n filters run partially before the shuffle.
-    "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "2147483647",
 }
 
 

@@ -89,10 +89,10 @@ PAGE_COLUMNS = ("load_id", "endpoint", "owner_id", "page_no", "landed_at", "body
 
 
 def _one_json_value(body: Column) -> Column:
-    """True when the body is exactly one complete JSON value: wrapped in
-    brackets it must parse as an array of one element, so truncation,
-    trailing text and a second value all fail."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    """True when the body is exactly one complete JSON value: followed by a
+    zero it must make an array of two elements, so truncation, trailing text,
+    a stray bracket and a second value all fail."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
 
 
 def lower_json_keys(body: Column) -> Column:
@@ -147,7 +147,8 @@ def _decode(pages: DataFrame, endpoint: str) -> DataFrame:
         _one_json_value(F.col("body")).alias("_is_json"),
         lower_json_keys(F.col("body")).alias("_norm"))
     doc = F.from_json(F.col("_norm"), with_corrupt, {"columnNameOfCorruptRecord": CORRUPT,
-                                                      "mode": "PERMISSIVE"})
+                                                      "mode": "PERMISSIVE",
+                                                      "allowNonNumericNumbers": "false"})
     rows = rows.withColumn("doc", doc)
     reason = (F.when(~F.col("_is_json"), F.lit("invalid_json"))
               .when(F.col("doc")[CORRUPT].isNotNull() | F.col("_norm").rlike(_NON_TEXT_VALUE),

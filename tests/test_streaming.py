@@ -7,6 +7,7 @@ import tempfile
 
 from conftest import assert_same, spark_rows
 
+from cadence.streaming import sinks
 from cadence.plans import accounts, library, matching
 from cadence.plans import matching_sql as msql
 from cadence.sources.tables import read_table
@@ -93,3 +94,13 @@ def test_stream_job_resumes_in_same_folder(spark, sf001):
     first = request_stream_answers(spark, sf001, out_dir=out).count()
     again = request_stream_answers(spark, sf001, out_dir=out).count()
     assert first == again > 0
+
+
+def test_half_written_attempt_is_not_read(spark, tmp_path):
+    """A writer that died while publishing leaves some files; the replay counts alone."""
+    base = str(tmp_path / "out")
+    rows = spark.range(4).withColumnRenamed("id", "n")
+    rows.where("n = 0").write.parquet(f"{base}/batch_id=0/attempt=0000000000000-dead")
+    assert sinks.read_batches(spark, base, rows.schema).count() == 0
+    sinks.write_batch(rows, base, 0)
+    assert sorted(r.n for r in sinks.read_batches(spark, base, rows.schema).collect()) == [0, 1, 2, 3]
