@@ -80,4 +80,6 @@ def best(found: DataFrame, k: int, order: Column) -> DataFrame:
 def sampled(vectors: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
     """n vectors chosen by a hash of their ids, and the ids."""
     rows: pd.DataFrame = vectors.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(n).toPandas()
+    if rows.empty:
+        return np.zeros(0, np.int64), np.zeros((0, 0))
     return rows["id"].to_numpy(np.int64), np.array(rows["vector"].tolist(), np.float64).reshape(len(rows), -1)

@@ -32,6 +32,8 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int, pivots: int =
     spark = vectors.sparkSession
     home = new_run_dir(spark, "voronoi")
     _, points = sampled(vectors, pivots)
+    if not len(points):
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
