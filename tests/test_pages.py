@@ -159,3 +159,10 @@ def test_top_track_ranks_equal_brute_force(spark, page_items_list):
             expected[it[0]] = (rank, name)
     got = {r.track_id: (r.rank, r.name) for r in ingest.parse_top_tracks(df).collect()}
     assert got == expected
+
+
+def test_only_one_complete_value_is_json(spark):
+    bodies = {'{"items": []}': True, '{"items": []}]': False, '{"items": [': False, '{} {}': False, '[1, 2]': True, None: False}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    found = {r[0]: r[1] for r in rows.select("body", pg._one_json_value(rows["body"])).collect()}
+    assert found == bodies
