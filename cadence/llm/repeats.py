@@ -64,10 +64,16 @@ def pack(docs: np.ndarray, keys: np.ndarray, buckets: int, kind: str) -> pa.Reco
         "keys": pa.array([keys[edges[a]:edges[b]].tobytes() for a, b in zip(firsts, lasts, strict=True)], pa.binary())})
 
 
-def unpack(table: pa.Table, kind: str, ids: str | np.dtype = "<i8") -> tuple[np.ndarray, np.ndarray]:
+def entries(table: pa.Table, kind: str, ids: str | np.dtype = "<i8") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents of a bucket, its keys, and for each key the position of its document."""
     docs, counts, keys = (np.frombuffer(b"".join(table.column(c).to_pylist()), t)
                           for c, t in (("docs", ids), ("counts", "<u4"), ("keys", kind)))
-    return np.repeat(docs, counts), keys
+    return docs, keys, np.repeat(np.arange(len(docs)), counts)
+
+
+def unpack(table: pa.Table, kind: str, ids: str | np.dtype = "<i8") -> tuple[np.ndarray, np.ndarray]:
+    docs, keys, at = entries(table, kind, ids)
+    return docs[at], keys
 
 
 def by_document(docs: np.ndarray, keys: np.ndarray) -> pa.Table:
