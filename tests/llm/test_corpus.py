@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cadence.llm import similar
 from cadence.llm.bpe import decode, encode
 from cadence.llm.chat import perspectives
 from cadence.llm.hamming import nearest_vectors
@@ -53,9 +54,10 @@ def test_tokens_equal_the_library(spark, docs):
         assert back == reference.decode(want, skip_special_tokens=False)
 
 
-def test_similar_documents(docs):
+def components(texts: list[tuple]) -> dict[int, tuple[int, int]]:
+    """By brute force: each document's number of shingles and the smallest id that links reach."""
     sets = {}
-    for i, text, *_ in made_up_texts():
+    for i, text, *_ in texts:
         w = "".join(c.lower() if c.isascii() else c for c in text or "").split()
         sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
     root = {i: i for i in sets}
@@ -67,8 +69,36 @@ def test_similar_documents(docs):
                     root[a] = root[b] = min(root[a], root[b])
         if all(root[root[i]] == root[i] for i in root):
             break
+    return {i: (len(sets[i]), root[i]) for i in sets}
+
+
+def test_similar_documents(docs):
     found = similar_documents(docs, "doc_id", "text").collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), root[i]) for i in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(made_up_texts())
+
+
+def test_similar_documents_with_frequent_shingles(spark, monkeypatch):
+    """Many edited versions of one text, some too different for a link."""
+    monkeypatch.setattr(similar, "SAMPLED", 1)
+    monkeypatch.setattr(similar, "CENTRAL", 1)
+    monkeypatch.setattr(similar, "OTHERS", 0)
+    rng = random.Random(4)
+    first, texts = [f"w{i}" for i in range(120)], []
+    for i in range(90):
+        own = first[:rng.choice((70, 95, 120))]
+        for at in rng.sample(range(len(own)), rng.randint(1, 4)):
+            own[at] = f"x{i}"
+        texts.append((i, " ".join(own)))
+    want = components(texts)
+    assert 1 < len({root for _, root in want.values()}) < 90
+    found = similar_documents(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id", "text").collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == want
+
+
+def test_pairs_apart():
+    keys, parts = np.array([1, 1, 1, 1, 2, 3, 3, 3]), np.array([5, 5, 7, 9, 5, 1, 1, 1])
+    pairs = {(int(i), int(j)) for a, b in similar.pairs_apart(parts, np.array([0, 4, 5])) for i, j in zip(a, b, strict=True)}
+    assert pairs == {(i, j) for j in range(8) for i in range(j) if keys[i] == keys[j] and parts[i] != parts[j]}
 
 
 def test_cut_repeats(docs):
