@@ -32,11 +32,11 @@ from cadence.llm.stretches import BYTE_VALUES, running_sums, stretch_keys
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 WORD_END = "</w>"
 #: Encoded words that a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 30_000
 #: Beyond so many bytes a word is merged with a queue.
 LONG_WORD = 64
 #: Texts are encoded together until they have so many words.
-WORDS_TOGETHER = 100_000
+WORDS_TOGETHER = 20_000
 NEVER = np.iinfo(np.int64).max
 AT_END = np.uint64(0x5851F42D4C957F2D)
 
@@ -252,8 +252,9 @@ def encode(spark: SparkSession, text: Column, vocabulary: str | None = None) ->
         vocab = Vocabulary(shared.value)
         special = {s: np.array([i], "<u4").tobytes() for s, i in vocab.special.items()}
         known: dict[str, bytes] = dict(special)
+        batch = out = None
         for batch in batches:
-            out, waiting, n = [], [], 0
+            out, waiting, n = [pa.array([], pa.binary())], [], 0
             for k, text in enumerate(batch, 1):
                 waiting.append(vocab.words(text.as_py() or ""))
                 n += len(waiting[-1])
@@ -263,9 +264,11 @@ def encode(spark: SparkSession, text: Column, vocabulary: str | None = None) ->
                     known = dict(special)
                 new = list({w for words in waiting for w in words if w not in known})
                 known.update(zip(new, vocab.encode_words(new), strict=True))
-                out += [b"".join([known[w] for w in words]) for words in waiting]
+                out.append(pa.array([b"".join([known[w] for w in words]) for words in waiting], pa.binary()))
                 waiting, n = [], 0
-            yield pa.array(out, pa.binary())
+            yield pa.concat_arrays(out)
+        del batch, out
+        pa.default_memory_pool().release_unused()   # the worker lives on and serves other jobs
 
     return token_ids(text)
 
