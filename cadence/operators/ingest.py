@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.sources.pages import page_items, valid_items
+from cadence.sources.tables import AUDIO_FEATURES
 
 
 # Field expressions are written as SQL text: one expression per column
@@ -60,6 +61,7 @@ def _ranked(items: DataFrame) -> DataFrame:
 
 
 TRACK_FIELDS = ["name", "artist_ids", "album_id", "popularity", "duration_ms"]
+COPY_FIELDS = [*TRACK_FIELDS, "available_markets"]
 
 _TRACK_EXPRS = [
     f"{_text('item.name')} AS name",
@@ -67,6 +69,7 @@ _TRACK_EXPRS = [
     f"{_text('item.album.id')} AS album_id",
     f"{_int('item.popularity')} AS popularity",
     f"{_int('item.duration_ms')} AS duration_ms",
+    "item.available_markets AS available_markets",
 ]
 
 
@@ -78,8 +81,8 @@ def _tracks(pages: DataFrame, endpoint: str, owner: str, ranked: bool) -> DataFr
         "load_id", f"owner_id AS {owner}", "item.id AS track_id",
         *(["rank"] if ranked else []), *_TRACK_EXPRS, ORDER)
     keys = ["load_id", owner, "track_id"]
-    out = _first_per_key(rows, keys, TRACK_FIELDS, ranked)
-    return out.select(*keys, *(["rank"] if ranked else []), *TRACK_FIELDS)
+    out = _first_per_key(rows, keys, COPY_FIELDS, ranked)
+    return out.select(*keys, *(["rank"] if ranked else []), *COPY_FIELDS)
 
 
 def parse_top_tracks(pages: DataFrame) -> DataFrame:
@@ -104,8 +107,8 @@ def parse_album_tracks(pages: DataFrame) -> DataFrame:
         "load_id", "owner_id AS album_id", "item.id AS track_id",
         f"{_text('item.name')} AS name", f"{_ids('item.artists')} AS artist_ids",
         "'' AS track_album_id", "0 AS popularity", f"{_int('item.duration_ms')} AS duration_ms",
-        ORDER)
-    fields = ["name", "artist_ids", "track_album_id", "popularity", "duration_ms"]
+        "item.available_markets AS available_markets", ORDER)
+    fields = ["name", "artist_ids", "track_album_id", "popularity", "duration_ms", "available_markets"]
     return _first_per_key(rows, ["load_id", "album_id", "track_id"], fields)
 
 
@@ -197,7 +200,8 @@ def parse_user_profile(pages: DataFrame) -> DataFrame:
         f"{_urls('item.images')} AS image_urls", "landed_at").distinct()
 
 
-FEATURE_FIELDS = ["tempo", "time_signature", "danceability", "energy", "instrumentalness", "valence"]
+FEATURE_FIELDS = AUDIO_FEATURES.names
+_FEATURE_SPELLINGS = {"instrumentalness": "item.instrumentalness, item.instrumentallness"}
 
 
 def parse_audio_features(pages: DataFrame) -> DataFrame:
@@ -205,10 +209,8 @@ def parse_audio_features(pages: DataFrame) -> DataFrame:
     items = valid_items(pages, "audio_features")
     rows = items.selectExpr(
         "load_id", "item.id AS track_id",
-        f"{_double('item.tempo')} AS tempo", f"{_int('item.time_signature')} AS time_signature",
-        f"{_double('item.danceability')} AS danceability", f"{_double('item.energy')} AS energy",
-        "coalesce(item.instrumentalness, item.instrumentallness, 0D) AS instrumentalness",
-        f"{_double('item.valence')} AS valence", ORDER)
+        *[f"cast(coalesce({_FEATURE_SPELLINGS.get(f.name, 'item.' + f.name)}, 0) as {f.dataType.simpleString()}) AS {f.name}"
+          for f in AUDIO_FEATURES.fields], ORDER)
     out = rows.groupBy("load_id", "track_id").agg(
         F.expr(f"max_by(struct({', '.join(FEATURE_FIELDS)}), _order) AS _last"))
     return out.select("load_id", "track_id", "_last.*")
@@ -221,7 +223,7 @@ TRACK_ENDPOINTS = ("user_top_tracks", "user_saved_tracks", "playlist_tracks",
 
 def track_copies(pages: DataFrame) -> DataFrame:
     """Every track copy met in a load: (load_id, track_id, endpoint, owner_id,
-    name, artist_ids, album_id, popularity, duration_ms)."""
+    name, artist_ids, album_id, popularity, duration_ms, available_markets)."""
     return track_copies_of(parse_top_tracks(pages), parse_saved_tracks(pages),
                            parse_playlist_tracks(pages), parse_artist_top_tracks(pages),
                            parse_album_tracks(pages))
@@ -231,16 +233,16 @@ def track_copies_of(top: DataFrame, saved: DataFrame, playlist: DataFrame,
                     artist_top: DataFrame, album: DataFrame) -> DataFrame:
     parts = [
         top.select("load_id", "track_id", F.lit("user_top_tracks").alias("endpoint"),
-                   F.col("user_id").alias("owner_id"), *TRACK_FIELDS),
+                   F.col("user_id").alias("owner_id"), *COPY_FIELDS),
         saved.select("load_id", "track_id", F.lit("user_saved_tracks").alias("endpoint"),
-                     F.col("user_id").alias("owner_id"), *TRACK_FIELDS),
+                     F.col("user_id").alias("owner_id"), *COPY_FIELDS),
         playlist.select("load_id", "track_id", F.lit("playlist_tracks").alias("endpoint"),
-                        F.col("playlist_id").alias("owner_id"), *TRACK_FIELDS),
+                        F.col("playlist_id").alias("owner_id"), *COPY_FIELDS),
         artist_top.select("load_id", "track_id", F.lit("artist_top_tracks").alias("endpoint"),
-                          F.col("artist_id").alias("owner_id"), *TRACK_FIELDS),
+                          F.col("artist_id").alias("owner_id"), *COPY_FIELDS),
         album.select("load_id", "track_id", F.lit("album_tracks").alias("endpoint"),
                      F.col("album_id").alias("owner_id"), "name", "artist_ids",
-                     F.col("track_album_id").alias("album_id"), "popularity", "duration_ms"),
+                     F.col("track_album_id").alias("album_id"), "popularity", "duration_ms", "available_markets"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -262,8 +264,8 @@ def enrich_tracks(copies: DataFrame, features: DataFrame) -> DataFrame:
 
 def first_seen_tracks(copies: DataFrame, features: DataFrame) -> DataFrame:
     """The copy of each track a load writes: complete album first, then
-    endpoint order, then owner id; tempo and time signature from the same
-    load's features (zeros without), as enrich_tracks gives them.
+    endpoint order, then owner id; audio features, tempo and time signature
+    from the same load's features (zeros without), as enrich_tracks gives them.
 
     The chosen copy is already one row per (load, track), so it meets the
     features directly instead of going through the enriched copy list.
@@ -274,15 +276,17 @@ def first_seen_tracks(copies: DataFrame, features: DataFrame) -> DataFrame:
                     endpoint_rank[F.col("endpoint")].alias("endpoint_rank"),
                     F.col("owner_id"))
     chosen = (copies.groupBy("load_id", "track_id")
-              .agg(F.min_by(F.struct(*TRACK_FIELDS, F.col("endpoint").alias("source_endpoint")),
+              .agg(F.min_by(F.struct(*COPY_FIELDS, F.col("endpoint").alias("source_endpoint")),
                             pref).alias("_c"))
               .select("load_id", "track_id", "_c.*"))
-    feats = features.select("load_id", "track_id", "tempo", F.col("time_signature").alias("_ts"))
-    return chosen.join(feats, ["load_id", "track_id"], "left").select(
-        "load_id", "track_id", *TRACK_FIELDS,
-        F.coalesce("tempo", F.lit(0.0)).alias("bpm"),
-        F.coalesce("_ts", F.lit(0)).alias("time_signature"),
-        "source_endpoint")
+    feats = features.select("load_id", "track_id", F.struct(*FEATURE_FIELDS).alias("_found"))
+    with_features = F.struct(*[F.coalesce(F.col("_found")[f.name], F.lit(0).cast(f.dataType)).alias(f.name)
+                               for f in AUDIO_FEATURES.fields])
+    return (chosen.join(feats, ["load_id", "track_id"], "left")
+            .withColumn("audio_features", with_features).select(
+                "load_id", "track_id", *TRACK_FIELDS, F.col("audio_features.tempo").alias("bpm"),
+                F.col("audio_features.time_signature").alias("time_signature"),
+                "source_endpoint", "available_markets", "audio_features"))
 
 
 # Child pages a load should hold for the items it met.

@@ -314,8 +314,8 @@ def preset_cells(lib: Library) -> DataFrame:
     return users.join(presets, "part").select("user_id", "preset_bpm", "playlist_id")
 
 
-def preset_reach(lib: Library) -> DataFrame:
-    """(user_id, preset_bpm, track_id) bag over all ten sources."""
+def preset_edges(lib: Library) -> DataFrame:
+    """Catalogue edges to the 4/4 tracks near each preset tempo."""
     preset_bins = lib.tempo_presets.select(
         "preset_bpm",
         (F.col("preset_bpm") - F.lit(TEMPO_TOLERANCE)).alias("lo"),
@@ -325,20 +325,39 @@ def preset_reach(lib: Library) -> DataFrame:
               .join(preset_bins, "bin")
               .where(F.col("bpm").between(F.col("lo"), F.col("hi")))
               .select("track_id", "preset_bpm"))
-    routes = set(r for _, r in SOURCE_ROUTES.values())
-    edges = route_edges(lib, tracks, routes)
-    relation_routes: dict[str, list[str]] = {}
-    for relation, route in SOURCE_ROUTES.values():
-        relation_routes.setdefault(relation, [])
-        if route not in relation_routes[relation]:
-            relation_routes[relation].append(route)
-    route_lists = F.create_map(*[x for rel, rs in relation_routes.items()
-                                 for x in (F.lit(rel), F.array(*[F.lit(r) for r in rs]))])
-    anchors = (lib.user_links.where(F.col("relation").isin(*relation_routes))
-               .select("user_id", F.col("target_id").alias("parent_id"),
-                       F.explode(route_lists[F.col("relation")]).alias("route")))
-    rows = anchors.join(edges, ["parent_id", "route"]).select("user_id", "preset_bpm", "track_id")
-    return drop_disliked(rows, stored_dislikes(lib))
+    return route_edges(lib, tracks, set(r for _, r in SOURCE_ROUTES.values()))
+
+
+def source_anchors(lib: Library) -> DataFrame:
+    """(user_id, parent_id, route, source): where each source starts for every listener."""
+    starts: dict[str, list[Column]] = {}
+    for source, (relation, route) in SOURCE_ROUTES.items():
+        starts.setdefault(relation, []).append(F.struct(F.lit(route).alias("route"), F.lit(source).alias("source")))
+    of_relation = F.create_map(*[x for rel, s in starts.items() for x in (F.lit(rel), F.array(*s))])
+    return (lib.user_links.where(F.col("relation").isin(*starts))
+            .select("user_id", F.col("target_id").alias("parent_id"), F.inline(of_relation[F.col("relation")])))
+
+
+def preset_reach(lib: Library) -> DataFrame:
+    """(user_id, preset_bpm, track_id, source) bag over all ten sources."""
+    rows = source_anchors(lib).join(preset_edges(lib), ["parent_id", "route"])
+    return drop_disliked(rows.select("user_id", "preset_bpm", "track_id", "source"), stored_dislikes(lib))
+
+
+def source_shares(lib: Library) -> DataFrame:
+    """Per listener and source: its distinct matches at the preset tempos, those
+    of all sources together, and their ratio (null without any match)."""
+    yields = [F.bool_or(F.col("source") == s).alias(s) for s in SOURCE_ROUTES]
+    matches = preset_reach(lib).groupBy("user_id", "preset_bpm", "track_id").agg(*yields)
+    counts = matches.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("total"), *[F.count_if(s).alias(s) for s in SOURCE_ROUTES])
+    none = F.lit(0).cast("bigint")
+    per_source = F.inline(F.array(*[
+        F.struct(F.lit(s).alias("source"), F.coalesce(s, none).alias("tracks")) for s in SOURCE_ROUTES]))
+    rows = (lib.user_links.select("user_id").distinct().join(counts, "user_id", "left")
+            .select("user_id", F.coalesce("total", none).alias("total"), per_source))
+    return rows.select("user_id", "source", "tracks", "total",
+                       F.when(F.col("total") > 0, F.col("tracks") / F.col("total")).alias("share"))
 
 
 def preset_matches(lib: Library, approximate: bool = False, rsd: float = 0.01) -> DataFrame:

@@ -30,16 +30,21 @@ def encoded_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return feedback.encode_feedback(_lib(spark, data_dir).feedback_events)
 
 
-def updated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored net scores plus all accepted events, written as the new
+def merged_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored interactions with all accepted events added, written as the new
     interactions table; refused events are written with their reason."""
     lib = _lib(spark, data_dir)
-    out = new_run_dir(spark, "updated_scores")
+    out = new_run_dir(spark, "merged_interactions")
     write_table(feedback.refused_events(lib.feedback_events, lib.listeners, lib.tracks), f"{out}/refused_events")
     net = feedback.net_feedback(lib.feedback_events, lib.interactions, lib.listeners, lib.tracks)
     return write_table(net, f"{out}/interactions")
 
 
+def updated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net score of every listener and track after that merge."""
+    return merged_interactions(spark, data_dir).select("user_id", "track_id", "feedback")
+
+
 def disliked_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listener/track pairs disliked on balance after all feedback."""
     lib = _lib(spark, data_dir)

@@ -20,6 +20,18 @@ counted AS (SELECT user_id, track_id, code AS feedback FROM e
 allrows AS (SELECT user_id, track_id, feedback FROM interactions UNION ALL SELECT * FROM counted)
 SELECT user_id, track_id, CAST(sum(feedback) AS BIGINT) AS feedback FROM allrows GROUP BY user_id, track_id"""
 
+# The same with the times of the updated interactions table.
+MERGED_INTERACTIONS = f"""WITH e AS ({ENCODED_FEEDBACK}),
+counted AS (SELECT e.user_id, e.track_id, e.code AS feedback, f.received_at
+    FROM e JOIN (SELECT event_id, min(received_at) AS received_at FROM feedback_events GROUP BY event_id) f USING (event_id)
+    WHERE status = 'ok' AND user_id IN (SELECT user_id FROM listeners)
+      AND track_id IN (SELECT track_id FROM tracks)),
+allrows AS (SELECT user_id, track_id, feedback, created_at AS stored, created_at, updated_at FROM interactions
+    UNION ALL SELECT user_id, track_id, feedback, NULL, received_at, received_at FROM counted)
+SELECT user_id, track_id, CAST(sum(feedback) AS BIGINT) AS feedback,
+    coalesce(min(stored), min(created_at)) AS created_at, max(updated_at) AS updated_at
+FROM allrows GROUP BY user_id, track_id"""
+
 # Pairs whose net score is below zero.
 DISLIKED_PAIRS = f"""SELECT * FROM ({NET_FEEDBACK}) WHERE feedback < 0"""
 

@@ -40,13 +40,13 @@ def quarantined_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pg.rejected_pages(_lib(spark, data_dir).api_pages)
 
 
-def _parse_job(fn, endpoint: str):
+def _parse_job(fn, endpoint: str, hidden: list[str] = (), shown: list[str] = ("*",)):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         pages = _lib(spark, data_dir).api_pages
         out = new_run_dir(spark, f"parse_{endpoint}")
         rejected = pg.rejected_pages(pages.where(F.col("endpoint") == endpoint))
         write_table(rejected, f"{out}/quarantine")
-        return fn(pages)
+        return fn(pages).drop(*hidden).select(*shown)
     job.__name__ = fn.__name__.replace("parse_", "landed_")
     job.__doc__ = (f"Typed rows from landed {endpoint} pages; rejected pages are written "
                    "to a quarantine table first.")
@@ -54,17 +54,19 @@ def _parse_job(fn, endpoint: str):
 
 
 landed_user_profile = _parse_job(ingest.parse_user_profile, "user_profile")
-landed_top_tracks = _parse_job(ingest.parse_top_tracks, "user_top_tracks")
-landed_saved_tracks = _parse_job(ingest.parse_saved_tracks, "user_saved_tracks")
+landed_top_tracks = _parse_job(ingest.parse_top_tracks, "user_top_tracks", hidden=["available_markets"])
+landed_saved_tracks = _parse_job(ingest.parse_saved_tracks, "user_saved_tracks", hidden=["available_markets"])
 landed_user_playlists = _parse_job(ingest.parse_user_playlists, "user_playlists")
-landed_playlist_tracks = _parse_job(ingest.parse_playlist_tracks, "playlist_tracks")
+landed_playlist_tracks = _parse_job(ingest.parse_playlist_tracks, "playlist_tracks", hidden=["available_markets"])
 landed_top_artists = _parse_job(ingest.parse_top_artists, "user_top_artists")
 landed_followed_artists = _parse_job(ingest.parse_followed_artists, "user_followed_artists")
-landed_artist_top_tracks = _parse_job(ingest.parse_artist_top_tracks, "artist_top_tracks")
+landed_artist_top_tracks = _parse_job(ingest.parse_artist_top_tracks, "artist_top_tracks", hidden=["available_markets"])
 landed_artist_albums = _parse_job(ingest.parse_artist_albums, "artist_albums")
-landed_album_tracks = _parse_job(ingest.parse_album_tracks, "album_tracks")
+landed_album_tracks = _parse_job(ingest.parse_album_tracks, "album_tracks", hidden=["available_markets"])
 landed_saved_albums = _parse_job(ingest.parse_saved_albums, "user_saved_albums")
-landed_audio_features = _parse_job(ingest.parse_audio_features, "audio_features")
+landed_audio_features = _parse_job(
+    ingest.parse_audio_features, "audio_features",
+    shown=["load_id", "track_id", "tempo", "time_signature", "danceability", "energy", "instrumentalness", "valence"])
 
 
 def enriched_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,8 @@ def enriched_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def chosen_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one copy per load and track that is written, complete copies first."""
     pages = _lib(spark, data_dir).api_pages
-    return ingest.first_seen_tracks(ingest.track_copies(pages), ingest.parse_audio_features(pages))
+    chosen = ingest.first_seen_tracks(ingest.track_copies(pages), ingest.parse_audio_features(pages))
+    return chosen.drop("available_markets", "audio_features")
 
 
 def missing_child_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +96,9 @@ class LoadChanges:
     """All library changes carried by a set of landed pages.  Each parsed
     endpoint is built on first use, so a job only plans what it needs."""
 
-    def __init__(self, pages: DataFrame):
+    def __init__(self, pages: DataFrame, times: DataFrame | None = None):
         self.pages = pages
-
-    @cached_property
-    def times(self) -> DataFrame:
-        return load_times(self.pages)
+        self.times = load_times(pages) if times is None else times
 
     @cached_property
     def top_tracks(self) -> DataFrame:
@@ -210,7 +210,8 @@ class LoadChanges:
         return with_load_time(rows, self.times)
 
 
-TRACK_MERGE_FIELDS = ["name", "artist_ids", "album_id", "popularity", "duration_ms", "bpm", "time_signature"]
+TRACK_MERGE_FIELDS = ["name", "artist_ids", "album_id", "popularity", "duration_ms", "bpm", "time_signature",
+                      "available_markets", "audio_features"]
 LISTENER_FIELDS = ["email", "display_name", "country", "followers", "product", "image_urls"]
 ARTIST_MERGE_FIELDS = ingest.ARTIST_FIELDS
 ALBUM_MERGE_FIELDS = ["name", "artist_ids", "genres", "popularity", "album_type", "total_tracks",
@@ -221,20 +222,21 @@ USER_LINK_KEYS = ["user_id", "relation", "target_id"]
 CATALOG_LINK_KEYS = ["parent_id", "relation", "child_id"]
 
 
-def merged_tables(lib: Library, changes: LoadChanges) -> dict[str, DataFrame]:
-    """Every library table after applying the loads, in write order."""
-    return {
-        "listeners": merge_entities(lib.listeners, changes.listener_rows(), "user_id", LISTENER_FIELDS),
-        "tracks": merge_entities(lib.tracks, changes.tracks(), "track_id", TRACK_MERGE_FIELDS),
-        "albums": merge_entities(lib.albums, changes.albums(), "album_id", ALBUM_MERGE_FIELDS),
-        "artists": merge_entities(lib.artists, changes.artists(), "artist_id", ARTIST_MERGE_FIELDS),
-        "playlists": merge_entities(lib.playlists, changes.playlist_rows(), "playlist_id",
-                                    PLAYLIST_MERGE_FIELDS),
-        "user_links": merge_links(lib.user_links, changes.user_link_pairs(), USER_LINK_KEYS, "relation",
-                                  ("top_track", "top_artist")),
-        "catalog_links": merge_links(lib.catalog_links, changes.catalog_link_pairs(), CATALOG_LINK_KEYS,
-                                     "relation", ("artist_top_track",)),
+def merged_tables(lib: Library, changes: LoadChanges, tables: tuple[str, ...] | None = None) -> dict[str, DataFrame]:
+    """The library tables, or some of them, after applying the loads, in write order."""
+    merges = {
+        "listeners": lambda: merge_entities(lib.listeners, changes.listener_rows(), "user_id", LISTENER_FIELDS),
+        "tracks": lambda: merge_entities(lib.tracks, changes.tracks(), "track_id", TRACK_MERGE_FIELDS),
+        "albums": lambda: merge_entities(lib.albums, changes.albums(), "album_id", ALBUM_MERGE_FIELDS),
+        "artists": lambda: merge_entities(lib.artists, changes.artists(), "artist_id", ARTIST_MERGE_FIELDS),
+        "playlists": lambda: merge_entities(lib.playlists, changes.playlist_rows(), "playlist_id",
+                                            PLAYLIST_MERGE_FIELDS),
+        "user_links": lambda: merge_links(lib.user_links, changes.user_link_pairs(), USER_LINK_KEYS, "relation",
+                                          ("top_track", "top_artist")),
+        "catalog_links": lambda: merge_links(lib.catalog_links, changes.catalog_link_pairs(), CATALOG_LINK_KEYS,
+                                             "relation", ("artist_top_track",)),
     }
+    return {name: merge() for name, merge in merges.items() if tables is None or name in tables}
 
 
 def _project(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -246,12 +248,21 @@ def _write_merged(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return write_table(df, f"{new_run_dir(spark, 'merge_' + name)}/{name}")
 
 
+def _merged_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    lib = _lib(spark, data_dir)
+    return _write_merged(spark, "tracks", merge_entities(
+        lib.tracks, LoadChanges(lib.api_pages).tracks(), "track_id", TRACK_MERGE_FIELDS))
+
+
 def merged_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track table after every load's chosen copies are merged (written)."""
-    lib = _lib(spark, data_dir)
-    t = merge_entities(lib.tracks, LoadChanges(lib.api_pages).tracks(), "track_id", TRACK_MERGE_FIELDS)
-    return _project(_write_merged(spark, "tracks", t),
-                    ["track_id", *TRACK_MERGE_FIELDS, "created_at", "updated_at"])
+    return _project(_merged_tracks(spark, data_dir),
+                    ["track_id", *ingest.TRACK_FIELDS, "bpm", "time_signature", "created_at", "updated_at"])
+
+
+def merged_track_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets and audio features of the track table after that merge (written)."""
+    return _merged_tracks(spark, data_dir).select("track_id", "available_markets", "audio_features.*")
 
 
 def merged_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,30 +364,46 @@ def _relation_rows(links: DataFrame, relation: str, a: str, b: str) -> DataFrame
     return links.where(F.col("relation") == relation).select(a, b, "rank", "created_at", "updated_at")
 
 
-def _stage_job(name: str, relation: str, table: str, doc: str):
+def _part_job(name: str, relation: str, endpoints: tuple[str, ...], tables: tuple[str, ...], doc: str):
+    """A load of one part of the library: it reads the pages of some endpoints and writes some tables."""
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         lib = _lib(spark, data_dir)
         out = new_run_dir(spark, name)
-        written = write_library(lib, lib.api_pages, out)
-        a, b = ("user_id", "target_id") if table == "user_links" else ("parent_id", "child_id")
-        return _relation_rows(written[table], relation, a, b)
+        pages = lib.api_pages.where(F.col("endpoint").isin(*endpoints))
+        write_table(pg.rejected_pages(pages), f"{out}/quarantine")
+        merged = merged_tables(lib, LoadChanges(pages, load_times(lib.api_pages)), tables)
+        written = {table: write_table(df, f"{out}/tables/{table}") for table, df in merged.items()}
+        if relation == "playlist_track":
+            return _relation_rows(written["catalog_links"], relation, "parent_id", "child_id")
+        return _relation_rows(written["user_links"], relation, "user_id", "target_id")
     job.__name__ = name
     job.__doc__ = doc
     return job
 
 
-load_top_tracks = _stage_job("load_top_tracks", "top_track", "user_links",
-                             "Merged top-track links after loading landed pages.")
-load_saved_tracks = _stage_job("load_saved_tracks", "saved_track", "user_links",
-                               "Merged saved-track links after loading landed pages.")
-load_playlists = _stage_job("load_playlists", "playlist_track", "catalog_links",
-                            "Merged playlist-track links after loading landed pages.")
-load_top_artists = _stage_job("load_top_artists", "top_artist", "user_links",
-                              "Merged top-artist links after loading landed pages.")
-load_followed_artists = _stage_job("load_followed_artists", "followed_artist", "user_links",
-                                   "Merged followed-artist links after loading landed pages.")
-load_saved_albums = _stage_job("load_saved_albums", "saved_album", "user_links",
-                               "Merged saved-album links after loading landed pages.")
+_ARTIST_PAGES = ("artist_top_tracks", "artist_albums", "album_tracks", "audio_features")
+_ARTIST_TABLES = ("tracks", "albums", "artists", "user_links", "catalog_links")
+
+load_top_tracks = _part_job(
+    "load_top_tracks", "top_track", ("user_top_tracks", "audio_features"), ("tracks", "user_links"),
+    "Merged top-track links after loading landed top tracks.")
+load_saved_tracks = _part_job(
+    "load_saved_tracks", "saved_track", ("user_saved_tracks", "audio_features"), ("tracks", "user_links"),
+    "Merged saved-track links after loading landed saved tracks.")
+load_playlists = _part_job(
+    "load_playlists", "playlist_track", ("user_playlists", "playlist_tracks", "audio_features"),
+    ("tracks", "playlists", "user_links", "catalog_links"),
+    "Merged playlist-track links after loading landed playlists and their tracks.")
+load_top_artists = _part_job(
+    "load_top_artists", "top_artist", ("user_top_artists", *_ARTIST_PAGES), _ARTIST_TABLES,
+    "Merged top-artist links after loading landed top artists, their albums and tracks.")
+load_followed_artists = _part_job(
+    "load_followed_artists", "followed_artist", ("user_followed_artists", *_ARTIST_PAGES), _ARTIST_TABLES,
+    "Merged followed-artist links after loading landed followed artists, their albums and tracks.")
+load_saved_albums = _part_job(
+    "load_saved_albums", "saved_album", ("user_saved_albums", "album_tracks", "audio_features"),
+    ("tracks", "albums", "user_links", "catalog_links"),
+    "Merged saved-album links after loading landed saved albums and their tracks.")
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:

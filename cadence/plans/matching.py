@@ -163,6 +163,11 @@ def preset_track_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.preset_matches(_lib(spark, data_dir))
 
 
+def source_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each listener's matches at the preset tempos that every source yields."""
+    return retrieval.source_shares(_lib(spark, data_dir))
+
+
 def preset_track_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct reachable tracks per listener and preset tempo."""
     return retrieval.preset_matches(_lib(spark, data_dir), approximate=True)

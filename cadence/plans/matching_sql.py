@@ -188,7 +188,7 @@ RECOMMENDATION_SEEDS = """SELECT user_id, artist_id, CAST(seed_no AS INTEGER) AS
 def _preset_bag() -> str:
     parts = []
     for source, (relation, path) in _PATHS.items():
-        parts.append(f"""SELECT ul.user_id, p.preset_bpm, t.track_id
+        parts.append(f"""SELECT ul.user_id, p.preset_bpm, t.track_id, '{source}' AS source
     FROM user_links ul
         {path}
         JOIN tempo_presets p ON t.bpm BETWEEN p.preset_bpm - 1.5 AND p.preset_bpm + 1.5
@@ -205,6 +205,16 @@ SELECT u.user_id, p.preset_bpm, p.playlist_id, CAST(coalesce(c.n, 0) AS BIGINT)
 FROM users u CROSS JOIN tempo_presets p
     LEFT JOIN counts c ON c.user_id = u.user_id AND c.preset_bpm = p.preset_bpm"""
 
+# Matches at the presets that each source yields, and those of all sources together.
+SOURCE_SHARES = f"""WITH bag AS (SELECT DISTINCT * FROM ({_preset_bag()})),
+counts AS (SELECT user_id, source, count(*) AS n FROM bag GROUP BY ALL),
+totals AS (SELECT user_id, count(DISTINCT (preset_bpm, track_id)) AS n FROM bag GROUP BY ALL),
+cells AS (SELECT * FROM (SELECT DISTINCT user_id FROM user_links)
+    CROSS JOIN (SELECT unnest(['{"', '".join(_PATHS)}']) AS source))
+SELECT cells.user_id, cells.source, coalesce(c.n, 0) AS tracks, coalesce(t.n, 0) AS total, c0 AS share
+FROM cells LEFT JOIN counts c USING (user_id, source) LEFT JOIN totals t USING (user_id),
+    LATERAL (SELECT CASE WHEN t.n > 0 THEN coalesce(c.n, 0) / t.n END AS c0)"""
+
 # Playlist chunks of 100 URIs per request.
 PLAYLIST_CHUNK_ROWS = REQUEST_MATCHES.replace(
     "SELECT DISTINCT request_id, user_id, track_id, bpm FROM kept",

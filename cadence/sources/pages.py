@@ -41,7 +41,8 @@ ALBUM_REF = _st(("id", S), ("name", S), ("album_type", S), ("artists", _arr(ARTI
                 ("release_date", S), ("total_tracks", I), ("images", _arr(IMAGE)))
 TRACK = _st(("id", S), ("name", S), ("artists", _arr(ARTIST_REF)), ("album", ALBUM_REF),
             ("popularity", I), ("duration_ms", I), ("available_markets", _arr(S)))
-ALBUM_TRACK = _st(("id", S), ("name", S), ("artists", _arr(ARTIST_REF)), ("duration_ms", I))
+ALBUM_TRACK = _st(("id", S), ("name", S), ("artists", _arr(ARTIST_REF)), ("duration_ms", I),
+                  ("available_markets", _arr(S)))
 ARTIST = _st(("id", S), ("name", S), ("genres", _arr(S)), ("popularity", I),
              ("followers", TOTAL), ("images", _arr(IMAGE)))
 ALBUM = _st(("id", S), ("name", S), ("album_type", S), ("artists", _arr(ARTIST_REF)),
@@ -80,10 +81,32 @@ CORRUPT = "_corrupt"
 # possessive quantifiers so long strings do not recurse in the regex engine.
 _JSON_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"\s*+:?|"|[^"]++'
 
-# Declared text fields; a number, boolean, object or array there is a type error.
+# Names of text fields.  A body where one of them, at any depth, holds a number,
+# boolean, object or array is looked at again: only declared fields count.
 _TEXT_KEYS = ("id", "name", "email", "display_name", "country", "product", "url",
               "album_type", "release_date", "description")
-_NON_TEXT_VALUE = r'"(?:' + "|".join(_TEXT_KEYS) + r')"\s*:\s*[-0-9tf\[{]'
+_TEXT_LISTS = ("genres", "available_markets")
+_NON_TEXT_VALUE = (r'"(?:' + "|".join(_TEXT_KEYS) + r')"\s*:\s*[-0-9tf\[{]|"(?:' + "|".join(_TEXT_LISTS)
+                   + r')"\s*:\s*\[(?:\s*+"[^"\\]*+(?:\\.[^"\\]*+)*+"\s*+,)*+\s*+[-0-9tf\[{]')
+
+
+def _variant_texts(t: T.DataType) -> T.DataType:
+    """The declared type with variants, which keep the JSON type, for its text fields."""
+    if isinstance(t, T.StructType):
+        return _st(*[(f.name, _variant_texts(f.dataType)) for f in t.fields])
+    if isinstance(t, T.ArrayType):
+        return _arr(_variant_texts(t.elementType))
+    return T.VariantType() if t == S else t
+
+
+def _not_text(t: T.DataType, at: str, depth: int = 0) -> list[str]:
+    """Conditions, one for each declared text field below ``at``, that it holds something else."""
+    if isinstance(t, T.StructType):
+        return [c for f in t.fields for c in _not_text(f.dataType, f"{at}.{f.name}", depth)]
+    if isinstance(t, T.ArrayType):
+        inner = _not_text(t.elementType, f"x{depth}", depth + 1)
+        return [f"exists({at}, x{depth} -> {' OR '.join(inner)})"] if inner else []
+    return [f"schema_of_variant({at}) NOT IN ('STRING', 'VOID')"] if t == S else []
 
 PAGE_COLUMNS = ("load_id", "endpoint", "owner_id", "page_no", "landed_at", "body_hash")
 
@@ -150,9 +173,11 @@ def _decode(pages: DataFrame, endpoint: str) -> DataFrame:
                                                       "mode": "PERMISSIVE",
                                                       "allowNonNumericNumbers": "false"})
     rows = rows.withColumn("doc", doc)
+    suspect = F.when(F.col("_is_json") & F.col("_norm").rlike(_NON_TEXT_VALUE), F.col("_norm"))
+    rows = rows.withColumn("_typed", F.from_json(suspect, _variant_texts(schema)))
     reason = (F.when(~F.col("_is_json"), F.lit("invalid_json"))
-              .when(F.col("doc")[CORRUPT].isNotNull() | F.col("_norm").rlike(_NON_TEXT_VALUE),
-                    F.lit("type_mismatch")))
+              .when(F.col("doc")[CORRUPT].isNotNull() | F.expr(
+                  f"coalesce({' OR '.join(_not_text(schema, '_typed'))}, false)"), F.lit("type_mismatch")))
     return rows.select(*PAGE_COLUMNS, F.col("doc").dropFields(CORRUPT).alias("doc"),
                        reason.alias("reason"))
 
@@ -199,8 +224,3 @@ def valid_items(pages: DataFrame, endpoint: str) -> DataFrame:
     """Entries that are objects with a non-empty id."""
     items = page_items(pages, endpoint)
     return items.where(F.col("item").isNotNull() & (F.coalesce(F.col("item.id"), F.lit("")) != ""))
-
-
-def order_key() -> Column:
-    """Page order then position: the order items were met in a load."""
-    return F.struct("page_no", "landed_at", "body_hash", "pos")

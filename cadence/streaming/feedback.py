@@ -3,7 +3,7 @@
 The event stream is de-duplicated on event_id (exact; the state lives in
 RocksDB and is checkpointed), then every micro-batch writes two idempotent
 outputs: refused events with their reason, and the batch's summed scores
-per (user_id, track_id).  Scores are additive, so the current table is the
+and arrival times per (user_id, track_id).  Scores are additive, so the current table is the
 stored interactions plus the sum over all batch outputs -- independent of
 event time, lateness, arrival order and batch split.
 """
@@ -20,7 +20,8 @@ from cadence.streaming.sinks import read_batches, use_rocksdb_state, write_batch
 
 SCORE_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("track_id", T.StringType()),
-    T.StructField("feedback", T.LongType())])
+    T.StructField("feedback", T.LongType()), T.StructField("created_at", T.TimestampNTZType()),
+    T.StructField("updated_at", T.TimestampNTZType())])
 
 
 def start_feedback_fold(lib: Library, events: DataFrame, out_dir: str,

@@ -11,6 +11,7 @@ from cadence.plans import accounts_sql as sql
 CASES = [
     (accounts.encoded_feedback, sql.ENCODED_FEEDBACK),
     (accounts.updated_scores, sql.NET_FEEDBACK),
+    (accounts.merged_interactions, sql.MERGED_INTERACTIONS),
     (accounts.disliked_pairs, sql.DISLIKED_PAIRS),
     (accounts.stale_listeners, sql.STALE_LISTENERS),
     (accounts.repeated_keys, sql.REPEATED_KEYS),

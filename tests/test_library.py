@@ -8,6 +8,7 @@ import tempfile
 
 from conftest import spark_rows
 
+from cadence.plans import library
 from cadence.plans.library import write_library
 from cadence.plans.matching import answer_requests
 from cadence.operators.requests import parse_requests
@@ -22,6 +23,14 @@ def test_rerun_changes_nothing(spark, sf001):
     first = write_library(lib, lib.api_pages, f"{out}/first")
     for name in WRITTEN:
         assert os.path.exists(f"{out}/first/tables/{name}/_SUCCESS")
+    # Loads of one part return the same links as the whole load.
+    for job, table, relation in ((library.load_saved_tracks, "user_links", "saved_track"),
+                                 (library.load_top_artists, "user_links", "top_artist"),
+                                 (library.load_playlists, "catalog_links", "playlist_track")):
+        links = first[table].where(f"relation = '{relation}'").drop("relation")
+        assert spark_rows(job(spark, sf001)) == spark_rows(links), relation
+    new_features = first["tracks"].join(lib.tracks.select("track_id", "updated_at"), ["track_id", "updated_at"], "left_anti")
+    assert new_features.where("bpm <=> audio_features.tempo").count() == new_features.count() > 0
     again_lib = Library(spark, sf001, paths={n: f"{out}/first/tables/{n}" for n in WRITTEN})
     second = write_library(again_lib, again_lib.api_pages, f"{out}/second")
     for name in WRITTEN:

@@ -62,6 +62,10 @@ def test_preset_counts(spark, sf001, duck001):
     assert_same(matching.preset_track_counts(spark, sf001), duck001, sql.PRESET_TRACK_COUNTS)
 
 
+def test_source_shares(spark, sf001, duck001):
+    assert_same(matching.source_shares(spark, sf001), duck001, sql.SOURCE_SHARES)
+
+
 def test_preset_estimates_within_bound(spark, sf001):
     exact = {(r.user_id, r.preset_bpm): r.tracks for r in matching.preset_track_counts(spark, sf001).collect()}
     est = {(r.user_id, r.preset_bpm): r.tracks_est for r in matching.preset_track_estimates(spark, sf001).collect()}

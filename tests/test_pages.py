@@ -166,3 +166,33 @@ def test_only_one_complete_value_is_json(spark):
     rows = spark.createDataFrame([(b,) for b in bodies], "body string")
     found = {r[0]: r[1] for r in rows.select("body", pg._one_json_value(rows["body"])).collect()}
     assert found == bodies
+
+
+def test_only_declared_fields_are_checked(spark):
+    """Made-up pages: a number in an undeclared id is fine, one in a declared text field or list is not."""
+    pages = spark.createDataFrame([
+        page("L1", "user_top_tracks", "good", 1, {"items": [{"id": "t", "name": "x", "linked_from": {"id": 5}}]}),
+        page("L1", "user_top_tracks", "id", 1, {"items": [{"id": 5, "name": "x"}]}),
+        page("L1", "user_top_tracks", "artist", 1, {"items": [None, {"id": "t", "artists": [{"id": "a", "name": 7}]}]}),
+        page("L1", "user_top_artists", "genres", 1, {"items": [{"id": "a", "genres": ["x\"y", 2]}]}),
+        page("L1", "user_top_artists", "null", 1, {"items": [{"id": "a", "name": None, "genres": None}]}),
+    ], SCHEMAS["api_pages"])
+    assert {(r.owner_id, r.reason) for r in pg.rejected_pages(pages).collect()} == {
+        (owner, "type_mismatch") for owner in ("id", "artist", "genres")}
+
+
+def test_chosen_copy_carries_markets_and_features(spark):
+    """Made-up pages: markets come from the copy with an album, features from the load, zeros without."""
+    pages = spark.createDataFrame([
+        page("L1", "user_top_tracks", "u", 1, {"items": [{"id": "t", "available_markets": ["DE"]}, {"id": "s"}]}),
+        page("L1", "user_saved_tracks", "u", 1, {"items": [{"track": {
+            "id": "t", "album": {"id": "a"}, "available_markets": ["FR"]}}]}),
+        page("L1", "audio_features", "u", 1, {"audio_features": [{
+            "id": "t", "tempo": 120.5, "key": 3, "instrumentallness": 0.25, "time_signature": 4}]}),
+    ], SCHEMAS["api_pages"])
+    rows = {r.track_id: r for r in ingest.first_seen_tracks(
+        ingest.track_copies(pages), ingest.parse_audio_features(pages)).collect()}
+    found = rows["t"].audio_features
+    assert rows["t"].available_markets == ["FR"] and rows["t"].bpm == found.tempo == 120.5
+    assert (found.key, found.instrumentalness, found.energy, found.time_signature) == (3, 0.25, 0.0, 4)
+    assert rows["s"].available_markets is None and set(rows["s"].audio_features) == {0}
