@@ -38,7 +38,7 @@ def test_feedback_stream_restart_equals_batch(spark, sf001):
     run_feedback_fold(spark, sf001, out, max_files_per_trigger=1, source_dir=f"{tmp}/src")
     stage(tmp, "feedback_events", files[2:])
     streamed = run_feedback_fold(spark, sf001, out, max_files_per_trigger=1, source_dir=f"{tmp}/src")
-    batch = accounts.updated_scores(spark, sf001)
+    batch = accounts.merged_interactions(spark, sf001)
     assert spark_rows(streamed) == spark_rows(batch)
 
 
@@ -78,13 +78,13 @@ def test_replayed_batch_counts_once(spark):
     from cadence.streaming.feedback import SCORE_SCHEMA
 
     tmp = tempfile.mkdtemp(prefix="cadence-test-")
-    rows = spark.createDataFrame([("u", "t", 1), ("u", "t2", -1)], SCORE_SCHEMA)
+    rows = spark.createDataFrame([("u", "t", 1, None, None), ("u", "t2", -1, None, None)], SCORE_SCHEMA)
     write_batch(rows, f"{tmp}/scores", 0)
     write_batch(rows, f"{tmp}/scores", 0)
     write_batch(rows.limit(1), f"{tmp}/scores", 1)
     got = read_batches(spark, f"{tmp}/scores", SCORE_SCHEMA).collect()
     assert len(got) == 3
-    assert sorted(tuple(r) for r in got)[1:] == [("u", "t", 1), ("u", "t2", -1)]
+    assert sorted(tuple(r)[:3] for r in got)[1:] == [("u", "t", 1), ("u", "t2", -1)]
 
 
 def test_stream_job_resumes_in_same_folder(spark, sf001):
