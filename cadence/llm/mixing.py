@@ -2,8 +2,10 @@
 
 Every source is cut into blocks by a hash of its rows' keys.  A source's target, in
 size units, becomes a quota of blocks: whole passes over all its blocks, then part of
-one more pass in a random order of the blocks.  The last block of that order is taken
-only in part, so that the source ends within one small row of its target.
+one more pass in a random order of the blocks.  Large rows are chosen for that pass one by
+one, so that the small ones can still fill the rest; then blocks of small rows follow, the last
+one only in part.  So the source ends within one small row of its target, unless a single row
+is larger than both what is to be taken and what is to be left.
 
 A splitting tree deals the quotas out: the blocks of all sources are divided between
 the left and the right half of the shards by a multivariate hypergeometric draw, each
@@ -19,13 +21,15 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.plans.store import new_run_dir, write_table
 
 #: A source has at most so many blocks, and about so many rows in each at least.
 BLOCKS, BLOCK_ROWS = 4096, 64
+#: Rows over this part of a mean block are large; a source has fewer than BLOCKS / LARGE of them.
+LARGE = 1 / 16
 
 
 def level_targets(sizes: Sequence[int], weights: Sequence[float], total: float, most: float) -> np.ndarray:
@@ -50,6 +54,30 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.hstack([split_quotas(drawn, left, rng), split_quotas(quotas - drawn, shards - left, rng)])
 
 
+def last_pass(units: pd.DataFrame) -> pd.DataFrame:
+    """What one source's last pass takes: large rows (``row`` is their size), and blocks (``row`` is -1).
+
+    Adds ``last``, whether the pass takes the unit, and for blocks ``rank``, their place in the random
+    order, and ``room``, what the block's small rows may fill; ``partial`` blocks have more than that.
+    """
+    units = units.sort_values(["_order", "block"], ignore_index=True)
+    blocks = units[units["row"] < 0].reset_index(drop=True)
+    large = units[units["row"] >= 0].sort_values("size", ascending=False, kind="stable", ignore_index=True)
+    room = units["rest"].iloc[0]
+    spare = blocks["size"].sum() - room
+    early = dict(zip(blocks["block"], blocks["size"].cumsum() - blocks["size"] / 2 < room, strict=True))
+    last = []
+    for block, n in zip(large["block"], large["size"], strict=True):
+        last.append(bool(n <= room and (early[block] or n > spare)))
+        room, spare = (room - n, spare) if last[-1] else (room, spare - n)
+    small = blocks["size"] - blocks["block"].map(large.groupby("block")["size"].sum()).fillna(0).astype(np.int64)
+    left = room - (small.cumsum() - small)
+    taken = pd.concat([
+        large.assign(last=np.array(last, bool), rank=-1, room=0.0, partial=False),
+        blocks.assign(last=left > 0, rank=np.arange(len(blocks)), room=left, partial=(left > 0) & (small > left))])
+    return taken.drop(columns=["rest", "size"])
+
+
 def mix_sources(rows: DataFrame, key: str, source: str, size: str, weigh: Callable[[int], float],
                 share: float = 1.5, most: float = 2.0, shards: int = 16, seed: int = 7) -> DataFrame:
     """Which shards get each row, and how often.
@@ -73,20 +101,20 @@ def mix_sources(rows: DataFrame, key: str, source: str, size: str, weigh: Callab
     targets = level_targets(sizes, [weigh(i) for i in range(len(sources))], share * sizes.sum(), most)
     passes = np.minimum(np.floor(targets / np.maximum(sizes, 1) + 1e-9), most).astype(int)
     plan = spark.createDataFrame(
-        [(r[0], int(r[1]), float(t), int(p), max(0.0, float(t - p * r[1])), max(1, min(BLOCKS, r[2] // BLOCK_ROWS)))
-         for r, t, p in zip(sources, targets, passes, strict=True)],
-        "_source string, source_size long, target double, passes int, rest double, blocks int")
-
-    # A random order of each source's blocks, and how far the last pass gets in it.
-    block = F.expr(f"cast(_fine * blocks div {BLOCKS} as int)")
-    order = Window.partitionBy("_source").orderBy(F.xxhash64(F.lit(seed), "_source", "block"), "block")
-    blocks = (parts.join(plan, "_source").groupBy("_source", block.alias("block"), "passes", "rest", "blocks")
-              .agg(F.sum("size").alias("size"))
-              .withColumns({"rank": F.row_number().over(order) - 1, "upto": F.sum("size").over(order)}))
-    blocks = write_table(blocks.select(
-        "_source", "block", "rank", (F.col("upto") - F.col("size")).alias("before"),
-        (F.col("passes") + (F.col("upto") - F.col("size") < F.col("rest")).cast("int")).alias("draws"),
-        (F.col("upto") > F.col("rest")).alias("partial"), "passes", "rest"), f"{home}/blocks")
+        [(r[0], int(r[1]), float(t), int(p), max(0.0, float(t - p * r[1])), n, LARGE * r[1] / n)
+         for r, t, p in zip(sources, targets, passes, strict=True) for n in [max(1, min(BLOCKS, r[2] // BLOCK_ROWS))]],
+        "_source string, source_size long, target double, passes int, rest double, blocks int, large double")
+
+    # What the last pass takes of each source's blocks and large rows.
+    block = F.expr(f"cast(_fine * blocks div {BLOCKS} as int)").alias("block")
+    whole = parts.join(plan, "_source").groupBy("_source", block, "passes", "rest").agg(F.sum("size").alias("size"))
+    whole = whole.withColumns({"_order": F.xxhash64(F.lit(seed), "_source", "block"), "row": F.lit(-1).cast("long")})
+    large = placed.select("_source", "_fine", "_order", F.col(size).alias("row")).join(F.broadcast(plan), "_source").where(
+        "row > large").groupBy("_source", block, "passes", "rest", "_order", "row").agg(F.sum("row").alias("size"))
+    units = write_table(whole.unionByName(large).groupBy("_source").applyInPandas(
+        last_pass, "_source string, block int, _order long, row long, passes int, last boolean, rank int, room double, "
+        "partial boolean"), f"{home}/units")
+    blocks = units.where("row < 0").withColumn("draws", F.expr("passes + cast(last as int)"))
     quotas = {r[0]: (r[1], r[2]) for r in
               blocks.groupBy("_source").agg(F.sum("draws"), F.count("*")).collect()}
     drawn = np.array([quotas[r[0]][0] for r in sources], np.int64)
@@ -96,15 +124,13 @@ def mix_sources(rows: DataFrame, key: str, source: str, size: str, weigh: Callab
     deal = F.expr("""if(draws = 0, cast(array() as array<int>), transform(sequence(0, draws - 1),
         pass -> size(filter(edges, e -> e <= pass * own + rank))))""")
     blocks = blocks.join(edges, "_source").withColumn("shards", deal)
-    dealt_parts = (parts.select("_source", "_fine").join(plan, "_source").withColumn("block", block)
-                   .select("_source", "_fine", "source_size", "target", "block")
-                   .join(blocks.select("_source", "block", "before", "partial", "passes", "rest", "shards"),
-                         ["_source", "block"]))
+    dealt_parts = (parts.select("_source", "_fine").join(plan.drop("passes"), "_source").withColumn("block", block)
+                   .select("_source", "_fine", "source_size", "target", "large", "block")
+                   .join(blocks.select("_source", "block", "partial", "passes", "room", "shards"), ["_source", "block"]))
     met = placed.join(dealt_parts, ["_source", "_fine"])
 
-    # Of the block in which a source's last pass ends, rows are taken while they fit.
-    last = F.col("partial") & (F.size("shards") > F.col("passes"))
-    fitting = met.where(last).select("_source", "_order", key, size, (F.col("rest") - F.col("before")).alias("room"))
+    # Of the block in which a source's last pass ends, small rows are taken while they fit.
+    fitting = met.where(F.col("partial") & (F.col(size) <= F.col("large"))).select("_source", "_order", size, "room")
 
     def fit(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["_order", size], ignore_index=True)
@@ -114,11 +140,14 @@ def mix_sources(rows: DataFrame, key: str, source: str, size: str, weigh: Callab
             room -= 0 if left[-1] else n
         return block.loc[left, ["_source", "_order", size]].drop_duplicates()
 
-    too_large = (fitting.groupBy("_source").applyInPandas(fit, f"_source string, _order long, `{size}` long")
-                 .withColumn("_left_out", F.lit(True)))
-    met = met.withColumn("_last", last).join(too_large, ["_source", "_order", size], "left")
-    shards_of = F.when(F.col("_last") & F.col("_left_out"), F.slice("shards", F.lit(1), F.col("passes"))).otherwise(
-        F.col("shards"))
+    singly = (fitting.groupBy("_source").applyInPandas(fit, f"_source string, _order long, `{size}` long")
+              .withColumn("_last", F.lit(False))
+              .union(units.where("row >= 0").select("_source", "_order", "row", "last")))
+    met = met.join(singly, ["_source", "_order", size], "left")
+    # A large row may be taken without its block; then its key decides the shard.
+    shards_of = (F.when(F.col("_last") & (F.size("shards") == F.col("passes")),
+                        F.array_append("shards", F.pmod("_order", F.lit(shards)).cast("int")))
+                 .when(~F.col("_last"), F.slice("shards", F.lit(1), F.col("passes"))).otherwise(F.col("shards")))
     return met.select(*rows.columns, "source_size", "target", shards_of.alias("shards"))
 
 

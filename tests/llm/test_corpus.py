@@ -136,6 +136,20 @@ def test_mix_meets_its_targets(docs):
         assert abs(own["taken"].sum() - own["target"].iloc[0]) <= 200
 
 
+def test_mix_fills_up_beside_a_very_long_document(spark):
+    """Sources of ten blocks; one document has a fifth of each source's words."""
+    rng = random.Random(6)
+    sizes = [[rng.randint(50, 750) for _ in range(640)] for _ in range(12)]
+    rows = [(1000 * s + i, f"s{s:02}", n) for s, own in enumerate(sizes) for i, n in enumerate([*own, sum(own) // 4])]
+    mix = mix_sources(spark.createDataFrame(rows, "id long, source string, size long"), "id", "source", "size",
+                      lambda i: sum(sizes[i]), share=0.8, shards=4).toPandas()
+    mix["taken"] = mix["size"] * mix["shards"].map(len)
+    assert len(mix) == len(rows) and mix["shards"].map(len).max() == 1
+    for _, own in mix.groupby("source"):
+        assert abs(own["taken"].sum() / own["target"].iloc[0] - 1) < 0.005
+    assert 0 < (mix.loc[mix["size"] > 750, "taken"] > 0).sum()
+
+
 def test_targets_and_quotas():
     assert level_targets([10, 100, 100], [5, 2, 1], 315, 2).tolist() == [20, 2 * 295 / 3, 295 / 3]
     quotas = np.array([5, 0, 40, 7])
