@@ -77,8 +77,12 @@ def test_similar_documents(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(made_up_texts())
 
 
-def test_similar_documents_with_frequent_shingles(spark, monkeypatch):
-    """Many edited versions of one text, some too different for a link."""
+@pytest.mark.parametrize("ties", [False, True])
+def test_similar_documents_with_frequent_shingles(spark, monkeypatch, ties):
+    """Many edited versions of one text, some too different for a link; hubs may tie."""
+    if ties:
+        whole = similar.mixed
+        monkeypatch.setattr(similar, "mixed", lambda x: whole(x) & np.uint64(0xFFFFFFFF))
     monkeypatch.setattr(similar, "SAMPLED", 1)
     monkeypatch.setattr(similar, "CENTRAL", 1)
     monkeypatch.setattr(similar, "OTHERS", 0)
