@@ -23,12 +23,11 @@ SHARD_ROWS = 20_000
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language; a missing language is filled in."""
+    """Drop documents in no language; the others get the language that their text is in, whatever their label says."""
     langs, trees = learn_languages(docs, "doc_id", "text", "lang")
-    found = docs.withColumn("_found", identify(docs, "text", langs, trees)["lang"])
-    if not langs:       # nothing to learn from: nothing to judge by
+    if trees is None:       # nothing to learn from: nothing to judge by
         return docs
-    return found.where(F.col("_found") != NO_LANGUAGE).withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
+    return docs.withColumn("lang", identify(docs, "text", langs, trees)["lang"]).where(F.col("lang") != NO_LANGUAGE)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cadence.llm import similar
 from cadence.llm.bpe import decode, encode
 from cadence.llm.chat import perspectives
@@ -203,6 +204,21 @@ def test_languages(spark):
     assert [found[i].lang for i in (500, 501, 502)] == ["und", "und", "y"]
 
 
+def test_corpus_gets_the_language_of_its_texts(spark):
+    rng = random.Random(4)
+    kinds = {"x": ["the", "and", "thing"], "y": ["ñandú", "que", "los"]}
+    rows = [(i, " ".join(rng.choices(kinds[k], k=9)), k) for i, k in enumerate("xy" * 60)]
+    odd = [(500, "the thing and the thing", "y"), (501, "que los que", None), (502, "12 !", "x")]    # a wrong label, none, no text
+    docs = spark.createDataFrame([*rows, *odd], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.with_language(spark, docs, "").collect()}
+    assert found == {i: k for i, _, k in rows} | {500: "x", 501: "y"}
+
+
+def test_corpus_without_a_text_to_learn_from_keeps_its_documents(spark):
+    docs = spark.createDataFrame([(1, "", "x"), (2, "some words", None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.with_language(spark, docs, "").count() == 2
+
+
 def test_quality(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choices(["calm", "sea", "wind", "boat"], k=12)) if i % 2 else "BUY!! " * (3 + i % 5), i % 2)
