@@ -31,11 +31,16 @@ def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies, and all without an id."""
-    parts = similar_documents(docs.select("doc_id", "text"), "doc_id", "text")
-    first = parts.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_text"]).select(docs.columns).union(docs.where("doc_id is null"))
+    """Keep the document with the smallest id of each group of near-copies, and all without an id.
+
+    Different texts with one id are documents of their own.
+    """
+    keyed = docs.where("doc_id is not null").withColumn("_key", F.xxhash64("doc_id", "text"))
+    parts = similar_documents(keyed.select("_key", "text"), "_key", "text").select("_key", "component_id").distinct()
+    first = (keyed.select("_key", "doc_id").join(parts, "_key").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key"))
+    kept = keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -219,6 +219,14 @@ def test_corpus_without_a_text_to_learn_from_keeps_its_documents(spark):
     assert corpus_pipeline.with_language(spark, docs, "").count() == 2
 
 
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    text, other = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(60))
+    rows = [(1, text), (2, text + " more"), (2, other), (2, other), (3, other + " more"), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, text), (2, other), (None, text)], key=str)
+
+
 def test_quality(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choices(["calm", "sea", "wind", "boat"], k=12)) if i % 2 else "BUY!! " * (3 + i % 5), i % 2)
