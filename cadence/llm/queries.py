@@ -10,10 +10,12 @@ from cadence.llm.chat import perspectives
 from cadence.llm.hamming import nearest_vectors
 from cadence.llm.language import identify, learn_languages
 from cadence.llm.mixing import mix_sources
+from cadence.llm.phrases import collocations
 from cadence.llm.quality import learn_quality, quality
 from cadence.llm.repeats import cut_repeats
 from cadence.llm.sharding import shard_by_size
 from cadence.llm.similar import similar_documents
+from cadence.llm.simhash import similar_prints
 from cadence.llm.vectors import usable
 from cadence.llm.voronoi import largest_products
 
@@ -104,3 +106,13 @@ def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a training example for each of its participants."""
     turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
     return perspectives(turns, "conv_id", "turn", "role", "text")
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand phrases of each language whose words stick together most."""
+    return collocations(spark.read.parquet(f"{data_dir}/documents.parquet").select("lang", "text"), "text", "lang")
+
+
+def near_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of documents with nearly the same fingerprint that each document belongs to."""
+    return similar_prints(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), "doc_id", "text")
