@@ -27,6 +27,8 @@ FEATURES = 1 << 17
 ALWAYS, RUNS = 0, 7
 #: Texts of each class that the linear model is fitted on, about.
 SAMPLE_DOCS = 3000
+#: Labels of each class whose texts are read, about, where labels lie in a table of their own.
+LABELLED_DOCS = 20_000
 ROUNDS, LOSS_WEIGHT = 30, 1.0
 
 
@@ -101,6 +103,15 @@ def scaled(values: np.ndarray) -> np.ndarray:
     return values / np.sqrt((values * values).sum())
 
 
+def labelled_sample(labels: DataFrame, key: str, label: str, most: int = LABELLED_DOCS) -> DataFrame:
+    """(key, label) of about ``most`` rows of each class, 0 and 1, chosen by a hash of the key."""
+    labels = labels.where(F.col(label).isin(0, 1)).select(key, label)
+    rate = F.lit(0.0)
+    for r in labels.groupBy(label).count().collect():
+        rate = F.when(F.col(label) == r[0], most / r[1]).otherwise(rate)
+    return labels.where(F.pmod(F.xxhash64(F.lit(7), key), F.lit(1 << 30)) / float(1 << 30) < rate)
+
+
 def learn_quality(labelled: DataFrame, key: str, text: str, label: str,
                   sample_docs: int = SAMPLE_DOCS) -> tuple[np.ndarray, np.ndarray] | None:
     """Log-count ratios and weights of all features, from rows labelled 0 or 1."""

@@ -11,7 +11,7 @@ from cadence.llm.hamming import nearest_vectors
 from cadence.llm.language import identify, learn_languages
 from cadence.llm.mixing import mix_sources
 from cadence.llm.phrases import collocations
-from cadence.llm.quality import learn_quality, quality
+from cadence.llm.quality import labelled_sample, learn_quality, quality
 from cadence.llm.repeats import cut_repeats
 from cadence.llm.sharding import shard_by_size
 from cadence.llm.similar import similar_documents
@@ -66,11 +66,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document's quality with a model learned on two thirds of the labelled documents."""
+    """Score every document's quality with a model learned on labelled documents, a third of them held out.
+
+    Which labels to learn from is settled first, in a number with a bound, so that no text is shuffled.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    model = learn_quality(docs.where(~held_out).join(labels, "doc_id"), "doc_id", "text", "quality")
+    chosen = F.broadcast(labelled_sample(labels.where(~held_out), "doc_id", "quality"))
+    model = learn_quality(docs.join(chosen, "doc_id"), "doc_id", "text", "quality")
     scored = docs.select("doc_id", held_out.alias("held_out"), quality(docs, "text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
