@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.operators import ingest
+from cadence.operators import ingest, loads
 from cadence.operators.merge import (
     load_times,
     merge_entities,
@@ -198,17 +198,21 @@ class LoadChanges:
                 .unionByName(pairs(self.saved_albums, "saved_album", "album_id", False)))
         return with_load_time(rows, self.times)
 
-    def catalog_link_pairs(self) -> DataFrame:
-        def pairs(df, relation, parent, child, ranked):
-            return df.select("load_id", F.col(parent).alias("parent_id"), F.lit(relation).alias("relation"),
-                             F.col(child).alias("child_id"),
-                             (F.col("rank") if ranked else F.lit(None)).cast("int").alias("rank"))
-        rows = (pairs(self.playlist_tracks, "playlist_track", "playlist_id", "track_id", False)
-                .unionByName(pairs(self.artist_top_tracks, "artist_top_track", "artist_id", "track_id", True))
-                .unionByName(pairs(self.artist_albums, "artist_album", "artist_id", "album_id", False))
-                .unionByName(pairs(self.album_tracks, "album_track", "album_id", "track_id", False)))
+    def playlist_link_pairs(self) -> DataFrame:
+        rows = _catalog_pairs(self.playlist_tracks, "playlist_track", "playlist_id", "track_id")
         return with_load_time(rows, self.times)
 
+    def catalog_link_pairs(self) -> DataFrame:
+        rows = (_catalog_pairs(self.artist_top_tracks, "artist_top_track", "artist_id", "track_id", ranked=True)
+                .unionByName(_catalog_pairs(self.artist_albums, "artist_album", "artist_id", "album_id"))
+                .unionByName(_catalog_pairs(self.album_tracks, "album_track", "album_id", "track_id")))
+        return self.playlist_link_pairs().unionByName(with_load_time(rows, self.times))
+
+
+def _catalog_pairs(df: DataFrame, relation: str, parent: str, child: str, ranked: bool = False) -> DataFrame:
+    return df.select("load_id", F.col(parent).alias("parent_id"), F.lit(relation).alias("relation"),
+                     F.col(child).alias("child_id"), (F.col("rank") if ranked else F.lit(None)).cast("int").alias("rank"))
+
 
 TRACK_MERGE_FIELDS = ["name", "artist_ids", "album_id", "popularity", "duration_ms", "bpm", "time_signature",
                       "available_markets", "audio_features"]
@@ -371,6 +375,10 @@ def _part_job(name: str, relation: str, endpoints: tuple[str, ...], tables: tupl
         out = new_run_dir(spark, name)
         pages = lib.api_pages.where(F.col("endpoint").isin(*endpoints))
         write_table(pg.rejected_pages(pages), f"{out}/quarantine")
+        if relation == "saved_album":       # other albums' tracks belong to other parts
+            saved = ingest.parse_saved_albums(pages).select(F.col("album_id").alias("owner_id"))
+            other = pages.where("endpoint <> 'album_tracks'")
+            pages = other.union(pages.where("endpoint = 'album_tracks'").join(saved, "owner_id", "left_semi").select(other.columns))
         merged = merged_tables(lib, LoadChanges(pages, load_times(lib.api_pages)), tables)
         written = {table: write_table(df, f"{out}/tables/{table}") for table, df in merged.items()}
         if relation == "playlist_track":
@@ -429,3 +437,28 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return out.select("load_id", F.when(F.col("user_id") != "", F.col("user_id")).alias("user_id"),
                       z("pages"), z("rejected"), z("tracks"), z("no_features"), z("frontier"))
+
+
+def dropped_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that listeners and playlists have lost since the last load, by their newest full listings.
+
+    Writes user_links and catalog_links as merged from all loads, without the lost rows.
+    """
+    lib = _lib(spark, data_dir)
+    out, pages = new_run_dir(spark, "dropped_links"), lib.api_pages
+    pg.keep_decoded(pages)
+    try:
+        changes = LoadChanges(pages)
+        merged = merged_tables(lib, changes, ("user_links", "catalog_links"))
+        merged = {name: write_table(df, f"{out}/merged/{name}") for name, df in merged.items()}
+        listed = changes.user_link_pairs().withColumnRenamed("user_id", "owner_id").unionByName(
+            changes.playlist_link_pairs().withColumnsRenamed({"parent_id": "owner_id", "child_id": "target_id"}))
+        links = merged["user_links"].select("user_id", "relation", "target_id").toDF("owner_id", "relation", "target_id").union(
+            merged["catalog_links"].where("relation = 'playlist_track'").select("parent_id", "relation", "child_id"))
+        gone = write_table(loads.dropped_links(links, listed, loads.deciding_listings(pages, lib.load_ends)), f"{out}/dropped")
+    finally:
+        pg.release_decoded(pages)
+    for name, keys in (("user_links", USER_LINK_KEYS), ("catalog_links", CATALOG_LINK_KEYS)):
+        lost = gone.select("owner_id", "relation", "target_id").toDF(*keys)
+        write_table(merged[name].join(lost, keys, "left_anti").select(merged[name].columns), f"{out}/tables/{name}")
+    return gone

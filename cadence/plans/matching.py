@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators import export, feedback, retrieval
+from cadence.operators.recommend import recommend_tracks
 from cadence.operators.requests import parse_requests, rejected_requests, unknown_sources
 from cadence.plans.store import new_run_dir, write_table
 from cadence.session import configure
@@ -214,3 +215,10 @@ def preset_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_seeds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """First k top artists per listener."""
     return export.seed_artists(_lib(spark, data_dir).user_links, k)
+
+
+def recommended_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request, tracks new to the listener that other fans of their top artists keep; writes rejected requests."""
+    lib = _lib(spark, data_dir)
+    write_table(rejected_requests(lib.bpm_requests), f"{new_run_dir(spark, 'recommended_tracks')}/rejected_requests")
+    return recommend_tracks(lib)

@@ -69,6 +69,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "api_pages": _struct(
         ("load_id", _S), ("endpoint", _S), ("owner_id", _S), ("page_no", _I),
         ("body", _S), ("landed_at", _TS)),
+    "load_ends": _struct(
+        ("load_id", _S), ("pages", _I), ("ended_at", _TS)),
     "feedback_events": _struct(
         ("event_id", _L), ("user_id", _S), ("track_id", _S), ("feedback", _S),
         ("event_time", _TS), ("received_at", _TS)),
@@ -168,6 +170,10 @@ class Library:
     def api_pages(self) -> DataFrame:
         return self.table("api_pages")
 
+    @cached_property
+    def load_ends(self) -> DataFrame:
+        return self.table("load_ends")
+
     @cached_property
     def feedback_events(self) -> DataFrame:
         return self.table("feedback_events")
