@@ -242,3 +242,21 @@ LISTENER_COVERAGE = f"""WITH r AS (SELECT DISTINCT * FROM ({_reach_all()}))
 SELECT user_id, count(*) AS tracks, count_if(has_tempo) AS with_tempo, count_if(four_four) AS four_four,
     round(count_if(has_tempo) / count(*), 6) AS tempo_share
 FROM r GROUP BY user_id"""
+
+# Up to 100 tracks per request that fans of the listener's first five top artists have and the listener neither has nor dislikes.
+RECOMMENDED_TRACKS = f"""WITH parsed AS ({PARSED_REQUESTS}),
+seeds AS ({RECOMMENDATION_SEEDS}),
+kept AS (SELECT DISTINCT user_id, target_id AS track_id FROM user_links WHERE relation IN ('top_track', 'saved_track')),
+scored AS (
+    SELECT p.request_id, p.user_id, t.track_id, t.bpm, count(DISTINCT (s.artist_id, f.user_id)) AS score
+    FROM parsed p
+        JOIN seeds s ON s.user_id = p.user_id
+        JOIN user_links f ON f.relation = 'top_artist' AND f.target_id = s.artist_id AND f.user_id <> p.user_id
+        JOIN kept k ON k.user_id = f.user_id
+        JOIN tracks t ON t.track_id = k.track_id AND t.bpm BETWEEN p.target - 2 AND p.target + 2
+    WHERE p.valid
+        AND NOT EXISTS (SELECT 1 FROM kept own WHERE own.user_id = p.user_id AND own.track_id = t.track_id)
+        AND NOT EXISTS (SELECT 1 FROM interactions i WHERE i.user_id = p.user_id AND i.track_id = t.track_id AND i.feedback < 0)
+    GROUP BY ALL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, track_id COLLATE "C") AS pos FROM scored)
+SELECT request_id, user_id, track_id, bpm, score, CAST(pos AS INTEGER) AS pos FROM placed WHERE pos <= 100"""
