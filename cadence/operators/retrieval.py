@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions import explode_bins, tempo_bin
+from cadence.operators.feedback import counted_events, scores_as_of
 from cadence.operators.requests import SOURCE_NAMES, TEMPO_TOLERANCE, parse_requests
 from cadence.sources.tables import Library
 
@@ -405,3 +406,95 @@ def library_coverage(lib: Library) -> DataFrame:
         F.count_if("has_tempo").alias("with_tempo"),
         F.count_if("four_four").alias("four_four"),
         F.round(F.count_if("has_tempo") / F.count(F.lit(1)), 6).alias("tempo_share"))
+
+
+ALL_ROUTES = {route for _, route in SOURCE_ROUTES.values()}
+
+
+def has_tempo(bpm: Column) -> Column:
+    """True for a tempo that can match: above zero and a number."""
+    return F.coalesce((bpm > 0) & ~F.isnan(bpm), F.lit(False))
+
+
+def tempo_coverage(lib: Library) -> DataFrame:
+    """Listeners, tracks, tracks with a tempo and matchable tracks by country, source and album type, with all subtotals.
+
+    Null stands for all.  Listeners and tracks are counted apart: listeners of one country share most of their
+    links, and albums of one type most of their tracks, so neither count ever needs a listener's single tracks.
+    """
+    albums = lib.albums.select("album_id", F.coalesce("album_type", F.lit("")).alias("album_type"))
+    tempo = has_tempo(F.col("bpm"))
+    tracks = lib.tracks.join(albums, "album_id", "left").select(
+        "track_id", F.coalesce("album_type", F.lit("")).alias("album_type"), tempo.alias("with_tempo"),
+        (tempo & F.coalesce(F.col("time_signature") == MATCH_TIME_SIGNATURE, F.lit(False))).alias("matchable"))
+    edges = route_edges(lib, tracks, ALL_ROUTES)
+    countries = lib.listeners.select("user_id", "country")
+    anchors = source_anchors(lib).join(countries, "user_id", "left").withColumn("country", F.coalesce("country", F.lit("")))
+    at, parts = ["parent_id", "route"], ["country", "source", "album_type"]
+    found = (anchors.select("country", "source", *at).distinct().join(edges, at)
+             .select(*parts, F.col("track_id").alias("id"), F.lit(True).alias("track"), "with_tempo", "matchable").distinct())
+    reached = (anchors.join(edges.select(*at, "album_type").distinct(), at)
+               .select(*parts, F.col("user_id").alias("id"), F.lit(False).alias("track"), F.lit(False).alias("with_tempo"),
+                       F.lit(False).alias("matchable")).distinct())
+    levels = F.array(*[F.struct(*[(F.col(c) if k >> i & 1 else F.lit(None).cast("string")).alias(c) for i, c in enumerate(parts)])
+                       for k in range(8)])
+    each = found.union(reached).select(F.explode(levels).alias("level"), "id", "track", "with_tempo", "matchable").distinct()
+    return each.groupBy("level").agg(
+        F.count_if(~F.col("track")).alias("listeners"), F.count_if("track").alias("tracks"),
+        F.count_if("with_tempo").alias("with_tempo"), F.count_if("matchable").alias("matchable")).select("level.*", "*").drop("level")
+
+
+def missing_tempos(lib: Library, batch: int = 100) -> DataFrame:
+    """Tracks stored without a tempo in batches for a new fetch, those that most listeners reach first.
+
+    Places are counted within (listeners, first letters of the id), after the sizes of all groups before, so no
+    task sorts all tracks.
+    """
+    lacking = lib.tracks.where(~has_tempo(F.col("bpm"))).select("track_id")
+    reach = source_anchors(lib).join(route_edges(lib, lacking, ALL_ROUTES), ["parent_id", "route"]).select("user_id", "track_id").distinct()
+    wanted = drop_disliked(reach, stored_dislikes(lib)).groupBy("track_id").agg(F.count(F.lit(1)).alias("listeners"))
+    counted = lacking.join(wanted, "track_id", "left").select(
+        "track_id", F.coalesce("listeners", F.lit(0)).cast("bigint").alias("listeners"), F.substring("track_id", 1, 2).alias("letters"))
+    group, order = ["listeners", "letters"], [F.desc("listeners"), F.asc("letters")]
+    before = counted.groupBy(*group).agg(F.count(F.lit(1)).alias("size")).select(
+        *group, (F.sum("size").over(Window.orderBy(*order)) - F.col("size")).alias("before"))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("track_id")) - 1
+    return counted.withColumn("place", place).join(before, group).select(
+        "track_id", "listeners", (F.floor((F.col("before") + F.col("place")) / batch) + 1).cast("int").alias("batch_no"))
+
+
+def new_releases(lib: Library, day: str, most: int = 30) -> DataFrame:
+    """Per listener, the newest tracks by artists they follow or play most, without those they have or dislike.
+
+    A track on several releases counts with the earliest one.
+    """
+    artists = (lib.user_links.where(F.col("relation").isin("followed_artist", "top_artist"))
+               .select("user_id", F.col("target_id").alias("artist_id")).distinct())
+    text = F.col("release_date")
+    whole = F.when(text.rlike(r"^\d{4}$"), F.concat(text, F.lit("-01-01"))).when(text.rlike(r"^\d{4}-\d{2}$"), F.concat(text, F.lit("-01"))).when(
+        text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text)
+    released = F.when(~whole.startswith("0000"), F.try_to_date(whole, "yyyy-MM-dd"))
+    albums = (lib.albums.where(F.col("album_type").isin("album", "single")).select("album_id", released.alias("released"))
+              .where(F.col("released") <= F.lit(day).cast("date")))
+    links = lib.catalog_links.select("relation", "parent_id", "child_id")
+    by_artist = links.where("relation = 'artist_album'").select(F.col("parent_id").alias("artist_id"), F.col("child_id").alias("album_id"))
+    on_album = links.where("relation = 'album_track'").select(F.col("parent_id").alias("album_id"), F.col("child_id").alias("track_id"))
+    tracks = on_album.join(lib.tracks.select("track_id"), "track_id", "left_semi")
+    # The earliest release of each artist and track first: few rows then meet the artist's many listeners.
+    first = by_artist.join(albums, "album_id").join(tracks, "album_id").groupBy("artist_id", "track_id").agg(
+        F.min(F.struct("released", "album_id")).alias("release"))
+    offered = artists.join(first, "artist_id").groupBy("user_id", "track_id").agg(F.min("release").alias("release"))
+    kept = lib.user_links.where(F.col("relation").isin("top_track", "saved_track")).select("user_id", F.col("target_id").alias("track_id"))
+    new = drop_disliked(offered.join(kept, ["user_id", "track_id"], "left_anti"), stored_dislikes(lib))
+    order = Window.partitionBy("user_id").orderBy(F.desc("release.released"), "track_id")
+    return new.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= most).select(
+        "user_id", "pos", "track_id", "release.album_id", "release.released")
+
+
+def replayed_answers(lib: Library, n: int = DEFAULT_CAP) -> DataFrame:
+    """Answers to all requests with the dislikes known at each request's own time, and each track's score then."""
+    bag = request_bag(lib, parse_requests(lib.bpm_requests)).select("request_id", "user_id", "track_id", "bpm", "target").distinct()
+    asked = bag.join(lib.bpm_requests.select("request_id", "requested_at"), "request_id")
+    counted = counted_events(lib.feedback_events, lib.listeners, lib.tracks)
+    scored = scores_as_of(asked, "requested_at", lib.interactions, counted).where("score >= 0")
+    return cap_matches(scored, n).select("request_id", "user_id", "track_id", "bpm", "score")

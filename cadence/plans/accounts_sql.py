@@ -149,3 +149,15 @@ SELECT day, count(*) AS events, count_if(counted) AS accepted, count_if(NOT coun
     count_if(counted AND code = 0) AS other,
     CAST(coalesce(sum(CASE WHEN counted THEN code END), 0) AS BIGINT) AS net, count_if(late) AS late
 FROM c GROUP BY day"""
+
+# Runs of a listener's punctual events with pauses of half an hour at most.
+FEEDBACK_SESSIONS = f"""WITH times AS (SELECT event_id, any_value(event_time) AS event_time, any_value(received_at) AS received_at
+    FROM feedback_events GROUP BY event_id),
+e AS (SELECT user_id, track_id, code, event_time FROM ({ENCODED_FEEDBACK}) JOIN times USING (event_id)
+    WHERE status = 'ok' AND received_at <= event_time + INTERVAL 1 DAY),
+marked AS (SELECT *, CASE WHEN event_time <= lag(event_time) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+    FROM e WINDOW w AS (PARTITION BY user_id ORDER BY event_time)),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events,
+    count_if(code = 1) AS likes, count_if(code = -1) AS dislikes, count(DISTINCT track_id) AS tracks
+FROM numbered GROUP BY user_id, session"""

@@ -9,12 +9,13 @@ relations, each to a fresh directory that is complete when its
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators import ingest, loads
+from cadence.operators.changes import table_changes
 from cadence.operators.merge import (
     load_times,
     merge_entities,
@@ -25,7 +26,7 @@ from cadence.operators.merge import (
 from cadence.plans.store import new_run_dir, write_table
 from cadence.session import configure
 from cadence.sources import pages as pg
-from cadence.sources.tables import Library
+from cadence.sources.tables import KEYS, SCHEMAS, Library
 
 
 def _lib(spark: SparkSession, data_dir: str) -> Library:
@@ -439,18 +440,14 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                       z("pages"), z("rejected"), z("tracks"), z("no_features"), z("frontier"))
 
 
-def dropped_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links that listeners and playlists have lost since the last load, by their newest full listings.
-
-    Writes user_links and catalog_links as merged from all loads, without the lost rows.
-    """
-    lib = _lib(spark, data_dir)
-    out, pages = new_run_dir(spark, "dropped_links"), lib.api_pages
-    pg.keep_decoded(pages)
+def _write_without_dropped(lib: Library, out: str, tables: tuple[str, ...]) -> DataFrame:
+    """Write merged tables, the links without those that their owners have lost; the lost links."""
+    pages = pg.keep_decoded(lib.api_pages)
     try:
         changes = LoadChanges(pages)
-        merged = merged_tables(lib, changes, ("user_links", "catalog_links"))
-        merged = {name: write_table(df, f"{out}/merged/{name}") for name, df in merged.items()}
+        merged = {}
+        for name, df in merged_tables(lib, changes, tables).items():
+            merged[name] = write_table(df, f"{out}/{'merged' if name.endswith('_links') else 'tables'}/{name}")
         listed = changes.user_link_pairs().withColumnRenamed("user_id", "owner_id").unionByName(
             changes.playlist_link_pairs().withColumnsRenamed({"parent_id": "owner_id", "child_id": "target_id"}))
         links = merged["user_links"].select("user_id", "relation", "target_id").toDF("owner_id", "relation", "target_id").union(
@@ -462,3 +459,29 @@ def dropped_links(spark: SparkSession, data_dir: str) -> DataFrame:
         lost = gone.select("owner_id", "relation", "target_id").toDF(*keys)
         write_table(merged[name].join(lost, keys, "left_anti").select(merged[name].columns), f"{out}/tables/{name}")
     return gone
+
+
+def dropped_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that listeners and playlists have lost since the last load, by their newest full listings.
+
+    Writes user_links and catalog_links as merged from all loads, without the lost rows.
+    """
+    return _write_without_dropped(_lib(spark, data_dir), new_run_dir(spark, "dropped_links"), ("user_links", "catalog_links"))
+
+
+def library_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row by row what all loads change in the library, lost links included, so that copies can follow.
+
+    Writes the new values of added and changed rows, one table for each library table.
+    """
+    lib, out = _lib(spark, data_dir), new_run_dir(spark, "library_changes")
+    keys = {name: list(key) for name, key in KEYS.items() if name != "interactions"}
+    _write_without_dropped(lib, out, tuple(keys))
+    found = []
+    for name, key in keys.items():
+        after = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/tables/{name}")
+        differing = write_table(table_changes(lib.table(name), after, key), f"{out}/changes/{name}")
+        new = differing.where("change <> 'removed'").select(*key)
+        write_table(after.join(new, key, "left_semi").select(after.columns), f"{out}/values/{name}")
+        found.append(differing.select(F.lit(name).alias("table_name"), F.array(*key).alias("row_key"), "change", "changed_columns"))
+    return reduce(DataFrame.union, found)

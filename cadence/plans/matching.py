@@ -222,3 +222,26 @@ def recommended_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     lib = _lib(spark, data_dir)
     write_table(rejected_requests(lib.bpm_requests), f"{new_run_dir(spark, 'recommended_tracks')}/rejected_requests")
     return recommend_tracks(lib)
+
+
+def replayed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request answered as it stood at its own time, to explain past answers."""
+    return retrieval.replayed_answers(_lib(spark, data_dir))
+
+
+def coverage_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reachable tracks have a tempo, by country, source and album type, with all subtotals."""
+    return retrieval.tempo_coverage(_lib(spark, data_dir))
+
+
+def tracks_without_tempo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks to fetch audio features for again, most wanted first; writes one list of ids per batch."""
+    batches = write_table(retrieval.missing_tempos(_lib(spark, data_dir)), f"{new_run_dir(spark, 'tracks_without_tempo')}/tracks")
+    ids = batches.groupBy("batch_no").agg(F.sort_array(F.collect_list("track_id")).alias("track_ids"))
+    write_table(ids, f"{new_run_dir(spark, 'tracks_without_tempo')}/batches")
+    return batches
+
+
+def release_playlists(spark: SparkSession, data_dir: str, day: str = "2026-06-01") -> DataFrame:
+    """Per listener, up to thirty of the newest tracks by their artists as of a day."""
+    return retrieval.new_releases(_lib(spark, data_dir), day)

@@ -7,7 +7,7 @@ dislike exclusion as a correlated NOT EXISTS.
 
 from __future__ import annotations
 
-from cadence.plans.accounts_sql import NET_FEEDBACK
+from cadence.plans.accounts_sql import ENCODED_FEEDBACK, NET_FEEDBACK
 
 # A stored interaction below zero for the same listener and track.
 _NOT_DISLIKED = """NOT EXISTS (SELECT 1 FROM interactions i
@@ -260,3 +260,65 @@ scored AS (
     GROUP BY ALL),
 placed AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, track_id COLLATE "C") AS pos FROM scored)
 SELECT request_id, user_id, track_id, bpm, score, CAST(pos AS INTEGER) AS pos FROM placed WHERE pos <= 100"""
+
+# Request answers with each pair's score from stored feedback and the events received up to the request.
+REPLAYED_REQUESTS = f"""WITH parsed AS ({PARSED_REQUESTS}),
+src AS (SELECT request_id, user_id, target, lo, hi, unnest(known) AS source FROM parsed WHERE valid),
+bag AS ({_request_paths(True)}),
+events AS (SELECT e.user_id, e.track_id, e.code, f.received_at FROM ({ENCODED_FEEDBACK}) e
+    JOIN (SELECT event_id, min(received_at) AS received_at FROM feedback_events GROUP BY event_id) f USING (event_id)
+    WHERE status = 'ok' AND user_id IN (SELECT user_id FROM listeners) AND track_id IN (SELECT track_id FROM tracks)),
+matches AS (SELECT DISTINCT b.request_id, b.user_id, b.track_id, b.bpm, b.target, r.requested_at FROM bag b JOIN bpm_requests r USING (request_id)),
+stored AS (SELECT user_id, track_id, sum(feedback) AS feedback FROM interactions GROUP BY ALL),
+told AS (SELECT m.request_id, m.track_id, sum(e.code) AS codes FROM matches m
+    JOIN events e ON e.user_id = m.user_id AND e.track_id = m.track_id AND e.received_at <= m.requested_at GROUP BY ALL),
+scored AS (SELECT m.*, CAST(coalesce(s.feedback, 0) + coalesce(t.codes, 0) AS BIGINT) AS score
+    FROM matches m LEFT JOIN stored s USING (user_id, track_id) LEFT JOIN told t USING (request_id, track_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY abs(bpm - target), track_id COLLATE "C") AS pos
+    FROM scored WHERE score >= 0)
+SELECT request_id, user_id, track_id, bpm, score FROM ranked WHERE pos <= 1000"""
+
+
+def _reached() -> str:
+    return "\n    UNION\n    ".join(f"""SELECT ul.user_id, '{source}' AS source, t.track_id
+    FROM user_links ul
+        {path}
+    WHERE ul.relation = '{relation}'""" for source, (relation, path) in _PATHS.items())
+
+
+# Reachable tracks with a tempo by country, source and album type, with all subtotals (null: all).
+TEMPO_COVERAGE = f"""WITH base AS (SELECT coalesce(l.country, '') AS country, r.source, coalesce(a.album_type, '') AS album_type,
+        r.user_id, r.track_id, coalesce(t.bpm > 0 AND NOT isnan(t.bpm), false) AS tempo, coalesce(t.time_signature = 4, false) AS four
+    FROM ({_reached()}) r JOIN tracks t USING (track_id) LEFT JOIN albums a USING (album_id) LEFT JOIN listeners l USING (user_id))
+SELECT country, source, album_type, count(DISTINCT user_id) AS listeners, count(DISTINCT track_id) AS tracks,
+    count(DISTINCT track_id) FILTER (WHERE tempo) AS with_tempo, count(DISTINCT track_id) FILTER (WHERE tempo AND four) AS matchable
+FROM base GROUP BY CUBE (country, source, album_type)"""
+
+# Tracks without a tempo in batches of 100, those that most listeners reach first.
+TRACKS_WITHOUT_TEMPO = f"""WITH lacking AS (SELECT track_id FROM tracks WHERE bpm IS NULL OR isnan(bpm) OR bpm <= 0),
+reached AS (SELECT track_id, count(DISTINCT user_id) AS listeners FROM ({_reached()}) r
+    WHERE NOT EXISTS (SELECT 1 FROM interactions i WHERE i.user_id = r.user_id AND i.track_id = r.track_id AND i.feedback < 0)
+    GROUP BY track_id),
+counted AS (SELECT track_id, coalesce(listeners, 0) AS listeners FROM lacking LEFT JOIN reached USING (track_id))
+SELECT track_id, listeners,
+    CAST((row_number() OVER (ORDER BY listeners DESC, track_id COLLATE "C") - 1) // 100 + 1 AS INTEGER) AS batch_no FROM counted"""
+
+# Up to 30 of the newest tracks by a listener's artists, as of 2026-06-01.
+RELEASE_PLAYLISTS = """WITH dated AS (SELECT album_id, TRY_CAST(CASE
+        WHEN regexp_full_match(release_date, '\\d{4}') THEN release_date || '-01-01'
+        WHEN regexp_full_match(release_date, '\\d{4}-\\d{2}') THEN release_date || '-01'
+        WHEN regexp_full_match(release_date, '\\d{4}-\\d{2}-\\d{2}') THEN release_date END AS DATE) AS released
+    FROM albums WHERE album_type IN ('album', 'single') AND release_date NOT LIKE '0000%'),
+offered AS (SELECT ul.user_id, t.track_id, d.album_id, d.released,
+        row_number() OVER (PARTITION BY ul.user_id, t.track_id ORDER BY d.released, d.album_id COLLATE "C") AS choice
+    FROM user_links ul
+        JOIN catalog_links aa ON aa.relation = 'artist_album' AND aa.parent_id = ul.target_id
+        JOIN dated d ON d.album_id = aa.child_id AND d.released <= DATE '2026-06-01'
+        JOIN catalog_links abt ON abt.relation = 'album_track' AND abt.parent_id = d.album_id
+        JOIN tracks t ON t.track_id = abt.child_id
+    WHERE ul.relation IN ('followed_artist', 'top_artist')),
+new AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY released DESC, track_id COLLATE "C") AS pos FROM offered o
+    WHERE choice = 1
+        AND NOT EXISTS (SELECT 1 FROM user_links k WHERE k.user_id = o.user_id AND k.target_id = o.track_id AND k.relation IN ('top_track', 'saved_track'))
+        AND NOT EXISTS (SELECT 1 FROM interactions i WHERE i.user_id = o.user_id AND i.track_id = o.track_id AND i.feedback < 0))
+SELECT user_id, CAST(pos AS INTEGER) AS pos, track_id, album_id, released FROM new WHERE pos <= 30"""
