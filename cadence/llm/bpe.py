@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
-from cadence.llm.stretches import BYTE_VALUES, running_sums, stretch_keys
+from cadence.llm.stretches import BYTE_VALUES, give_back_memory, running_sums, stretch_keys
 
 #: How the vocabulary splits normalised text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -49,7 +49,7 @@ def byte_letters() -> list[str]:
 
 
 class Vocabulary:
-    """Token tables of one vocabulary file, made once in each Python worker."""
+    """Token tables of one vocabulary file."""
 
     def __init__(self, described: str):
         spec = json.loads(described)
@@ -85,6 +85,13 @@ class Vocabulary:
         self.made = np.array([made for _, made in self.merge.values()])
         self.whole = self._whole_tokens()
 
+    @classmethod
+    def of(cls, tables: dict) -> Vocabulary:
+        """A vocabulary with the tables of another one, which both share."""
+        vocab = cls.__new__(cls)
+        vars(vocab).update(tables)
+        return vocab
+
     def _whole_tokens(self) -> np.ndarray:
         """Which tokens are the encoding of their own string."""
         made = np.flatnonzero(self.rank >= 0)
@@ -245,16 +252,16 @@ def read_vocabulary(path: str | None = None) -> str:
 
 def encode(spark: SparkSession, text: Column, vocabulary: str | None = None) -> Column:
     """Token ids of a text column as binary: little-endian unsigned 32-bit integers."""
-    shared = spark.sparkContext.broadcast(read_vocabulary(vocabulary))  # one fixed file
+    shared = spark.sparkContext.broadcast(vars(Vocabulary(read_vocabulary(vocabulary))))    # of one fixed file
 
     @arrow_udf("binary")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocab = Vocabulary(shared.value)
+        give_back_memory()
+        vocab = Vocabulary.of(shared.value)     # a worker reads the tables once for all its tasks
         special = {s: np.array([i], "<u4").tobytes() for s, i in vocab.special.items()}
         known: dict[str, bytes] = dict(special)
-        batch = out = None
         for batch in batches:
-            out, waiting, n = [pa.array([], pa.binary())], [], 0
+            waiting, n = [], 0
             for k, text in enumerate(batch, 1):
                 waiting.append(vocab.words(text.as_py() or ""))
                 n += len(waiting[-1])
@@ -264,11 +271,9 @@ def encode(spark: SparkSession, text: Column, vocabulary: str | None = None) ->
                     known = dict(special)
                 new = list({w for words in waiting for w in words if w not in known})
                 known.update(zip(new, vocab.encode_words(new), strict=True))
-                out.append(pa.array([b"".join([known[w] for w in words]) for words in waiting], pa.binary()))
+                yield pa.array([b"".join([known[w] for w in words]) for words in waiting], pa.binary())
                 waiting, n = [], 0
-            yield pa.concat_arrays(out)
-        del batch, out
-        pa.default_memory_pool().release_unused()   # the worker lives on and serves other jobs
+        give_back_memory()
 
     return token_ids(text)
 

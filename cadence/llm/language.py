@@ -130,11 +130,13 @@ def identify(docs: DataFrame, text: str, langs: list[str], trees: ContextTrees |
     nothing = F.struct(F.lit(NO_LANGUAGE).alias("lang"), F.lit(0.0).alias("score"))
     if trees is None:
         return nothing
-    shared = docs.sparkSession.sparkContext.broadcast((langs, trees))   # grows with the sample only
+    shared = docs.sparkSession.sparkContext.broadcast((langs, vars(trees)))     # grows with the sample only
 
     @F.arrow_udf("struct<lang string, score double>")
     def best(texts: pa.Array) -> pa.Array:
-        langs, trees = shared.value
+        langs, tables = shared.value        # plain arrays, so that workers need no copy of this package
+        trees = ContextTrees.__new__(ContextTrees)
+        vars(trees).update(tables)
         names, scores = [], []
         for _, _, grams, offsets in windows(texts):
             bits = trees.lengths(grams, offsets[:-1])

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.stretches import mixed, running_sums, slices, stretch_keys, word_keys, words
+from cadence.llm.stretches import give_back_memory, mixed, portions, running_sums, slices, stretch_keys, word_keys, words
 
 WINDOW = 50
 #: Text that the probes of one bucket come from, in bytes.
@@ -49,7 +49,7 @@ def window_keys(keys: np.ndarray, size: int) -> np.ndarray:
 
 def pack(docs: np.ndarray, keys: np.ndarray, buckets: int, kind: str) -> pa.RecordBatch:
     """Deal keys out to buckets; each bucket gets its documents, their numbers of keys, and the keys."""
-    bucket = ((keys >> np.uint64(33)) % np.uint64(buckets)).astype(np.uint16)
+    bucket = ((keys >> np.uint64(33)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))    # small numbers sort fastest
     order = np.argsort(bucket, kind="stable")
     bucket, docs, keys = bucket[order], docs[order], keys[order].astype(kind)
     begins = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (docs[1:] != docs[:-1])]) if len(keys) else order
@@ -106,10 +106,10 @@ def cut_repeats(documents: DataFrame, doc_id: str, text: str, window: int = WIND
     block = window // 2
     whole = documents.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
     size = whole.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = min(65000, max(16, size // BUCKET_BYTES))
+    buckets = max(16, size // BUCKET_BYTES)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             ids, docs, keys = batch.column("doc").to_pylist(), [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for row, _, _, _, own in documents_words(batch.column("text")):
                 if ids[row] is None or len(own) < window:
@@ -121,6 +121,7 @@ def cut_repeats(documents: DataFrame, doc_id: str, text: str, window: int = WIND
             yield pack(np.concatenate(docs), np.concatenate(keys), buckets, "<u4")
 
     def match(table: pa.Table) -> pa.Table:
+        give_back_memory()
         docs, keys = unpack(table, "<u4")
         order, begins = shared_keys(docs, keys >> 1)
         if not len(order):
@@ -132,7 +133,7 @@ def cut_repeats(documents: DataFrame, doc_id: str, text: str, window: int = WIND
         return by_document(docs[hit], keys[hit] & ~np.uint32(1))
 
     def windows_at_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             ids, hits = batch.column("doc").to_pylist(), batch.column("hits")
             docs, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for row, _, _, _, own in documents_words(batch.column("text")):
@@ -149,6 +150,7 @@ def cut_repeats(documents: DataFrame, doc_id: str, text: str, window: int = WIND
             yield pack(np.concatenate(docs), np.concatenate(keys), buckets, "<u8")
 
     def later_copies(table: pa.Table) -> pa.Table:
+        give_back_memory()
         docs, keys = unpack(table, "<u8")
         order, begins = shared_keys(docs, keys)
         if not len(order):
@@ -158,7 +160,7 @@ def cut_repeats(documents: DataFrame, doc_id: str, text: str, window: int = WIND
         return by_document(docs[later], keys[later])
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             repeats, counts, removed, kept = batch.column("repeats"), [], [], []
             for row, data, starts, ends, own in documents_words(batch.column("text")):
                 stay = np.ones(len(own), bool)

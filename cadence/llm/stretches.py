@@ -7,10 +7,12 @@ key of any stretch in a few array operations, wherever it begins.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15 | 5
 _powers = np.ones(1, np.uint64)
@@ -24,6 +26,14 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: a Python worker lives on, with what earlier tasks needed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)      # not in every C library
+    if trim:
+        trim(0)
+
+
 def _grow(n: int) -> None:
     global _powers, _inverse
     if len(_powers) < n:
@@ -51,6 +61,19 @@ def stretch_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return (sums[ends] - sums[starts]) * _inverse[starts]
 
 
+def portions(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Batches with about ``most`` bytes of text each, whole rows; a longer text comes alone.
+
+    What a task needs besides the texts is several times their size, so smaller portions keep workers small.
+    """
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(sizes)], strict=True):
+            yield batch.slice(a, b - a)
+    give_back_memory()
+
+
 def slices(column: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of whole texts of about ``most`` bytes: first and last row, bytes, offsets.
 
