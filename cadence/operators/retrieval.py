@@ -491,10 +491,18 @@ def new_releases(lib: Library, day: str, most: int = 30) -> DataFrame:
         "user_id", "pos", "track_id", "release.album_id", "release.released")
 
 
+def past_answers(lib: Library, requests: DataFrame, counted: DataFrame, n: int = DEFAULT_CAP) -> DataFrame:
+    """Answers to requests with the dislikes known at each request's own time, and each track's score then.
+
+    ``counted`` is the feedback that counts towards scores, with the time it arrived.
+    """
+    bag = request_bag(lib, parse_requests(requests)).select("request_id", "user_id", "track_id", "bpm", "target").distinct()
+    asked = bag.join(requests.select("request_id", "requested_at"), "request_id")
+    scored = scores_as_of(asked, "requested_at", lib.interactions, counted).where("score >= 0")
+    return cap_matches(scored, n).select("request_id", "requested_at", "user_id", "track_id", "bpm", "score")
+
+
 def replayed_answers(lib: Library, n: int = DEFAULT_CAP) -> DataFrame:
-    """Answers to all requests with the dislikes known at each request's own time, and each track's score then."""
-    bag = request_bag(lib, parse_requests(lib.bpm_requests)).select("request_id", "user_id", "track_id", "bpm", "target").distinct()
-    asked = bag.join(lib.bpm_requests.select("request_id", "requested_at"), "request_id")
+    """Past answers to all requests."""
     counted = counted_events(lib.feedback_events, lib.listeners, lib.tracks)
-    scored = scores_as_of(asked, "requested_at", lib.interactions, counted).where("score >= 0")
-    return cap_matches(scored, n).select("request_id", "user_id", "track_id", "bpm", "score")
+    return past_answers(lib, lib.bpm_requests, counted, n).drop("requested_at")

@@ -161,3 +161,16 @@ numbered AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY event_time
 SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events,
     count_if(code = 1) AS likes, count_if(code = -1) AS dislikes, count(DISTINCT track_id) AS tracks
 FROM numbered GROUP BY user_id, session"""
+
+# The ten tracks most listeners of a country liked within 24 hours, for windows from every full hour on.
+TRENDING_TRACKS = f"""WITH times AS (SELECT event_id, any_value(event_time) AS event_time, any_value(received_at) AS received_at
+    FROM feedback_events GROUP BY event_id),
+likes AS (SELECT coalesce(l.country, '') AS country, e.user_id, e.track_id, date_trunc('hour', t.event_time) AS hour
+    FROM ({ENCODED_FEEDBACK}) e JOIN times t USING (event_id) JOIN listeners l USING (user_id)
+    WHERE e.status = 'ok' AND e.code = 1 AND t.received_at <= t.event_time + INTERVAL 1 DAY
+        AND e.track_id IN (SELECT track_id FROM tracks)),
+windows AS (SELECT country, user_id, track_id, hour - to_hours(CAST(back AS INTEGER)) AS window_start FROM likes, range(24) r(back)),
+counts AS (SELECT window_start, country, track_id, count(DISTINCT user_id) AS likes FROM windows GROUP BY ALL)
+SELECT CAST(window_start AS TIMESTAMP) AS window_start, country,
+    CAST(row_number() OVER (PARTITION BY window_start, country ORDER BY likes DESC, track_id COLLATE "C") AS INTEGER) AS pos, track_id, likes
+FROM counts QUALIFY pos <= 10"""

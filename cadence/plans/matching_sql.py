@@ -322,3 +322,17 @@ new AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY released DESC
         AND NOT EXISTS (SELECT 1 FROM user_links k WHERE k.user_id = o.user_id AND k.target_id = o.track_id AND k.relation IN ('top_track', 'saved_track'))
         AND NOT EXISTS (SELECT 1 FROM interactions i WHERE i.user_id = o.user_id AND i.track_id = o.track_id AND i.feedback < 0))
 SELECT user_id, CAST(pos AS INTEGER) AS pos, track_id, album_id, released FROM new WHERE pos <= 30"""
+
+
+# Accepted feedback with the latest request of the week before that offered its track.
+FEEDBACK_BY_REQUEST = f"""WITH offers AS (SELECT a.request_id, a.user_id, a.track_id, r.requested_at
+    FROM ({REPLAYED_REQUESTS}) a JOIN bpm_requests r USING (request_id)),
+times AS (SELECT event_id, any_value(event_time) AS event_time, any_value(received_at) AS received_at FROM feedback_events GROUP BY event_id),
+events AS (SELECT e.event_id, e.user_id, e.track_id, e.code, t.event_time, t.received_at > t.event_time + INTERVAL 3 DAY AS late
+    FROM ({ENCODED_FEEDBACK}) e JOIN times t USING (event_id) WHERE e.status = 'ok'),
+fitting AS (SELECT e.event_id, arg_max(o.request_id, (o.requested_at, o.request_id)) AS request_id FROM events e JOIN offers o
+    ON o.user_id = e.user_id AND o.track_id = e.track_id AND o.requested_at <= e.event_time
+        AND o.requested_at >= e.event_time - INTERVAL 7 DAY WHERE NOT e.late GROUP BY e.event_id)
+SELECT e.event_id, e.user_id, e.track_id, e.code,
+    CASE WHEN late THEN 'late' WHEN f.request_id IS NULL THEN 'unlinked' ELSE 'linked' END AS status, f.request_id
+FROM events e LEFT JOIN fitting f USING (event_id)"""
