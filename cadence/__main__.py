@@ -11,7 +11,7 @@ import argparse
 import inspect
 import sys
 
-from cadence.plans import accounts, library, matching, streams
+from cadence.plans import accounts, library, matching, streams, taste, tempos
 
 
 def jobs() -> dict:
