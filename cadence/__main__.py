@@ -16,7 +16,7 @@ from cadence.plans import accounts, library, matching, streams, taste, tempos
 
 def jobs() -> dict:
     found = {}
-    for module in (matching, accounts, library, streams):
+    for module in (matching, accounts, library, streams, taste, tempos):
         for name, fn in vars(module).items():
             if name.startswith("_") or not callable(fn) or inspect.isclass(fn):
                 continue
