@@ -3,7 +3,7 @@ declared not-null columns and text lengths."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.sources.tables import KEYS, Library
@@ -59,36 +59,30 @@ def key_repeats(lib: Library) -> DataFrame:
     return _union(parts)
 
 
-def _ids(lib: Library, table: str) -> DataFrame:
-    return lib.table(table).select(F.col(KEYS[table][0]).alias("_id")).distinct()
-
-
 def broken_references(lib: Library) -> DataFrame:
-    """One row per relation row and side whose id is missing from its table."""
-    parts = []
-
-    def check(rows: DataFrame, table_name: str, id_col: str, side: str, parent_table: str):
-        missing = rows.join(_ids(lib, parent_table), rows[id_col] == F.col("_id"), "left_anti")
-        parts.append(missing.select(
-            F.lit(table_name).alias("table_name"), "relation", "from_id", "to_id",
-            F.lit(side).alias("side"), F.col(id_col).alias("missing_id")))
-
-    ul = lib.user_links.select("relation", F.col("user_id").alias("from_id"),
-                               F.col("target_id").alias("to_id"))
-    check(ul.where(F.col("relation").isin(*USER_LINK_TARGETS)), "user_links", "from_id", "from", "listeners")
-    for rel, table in USER_LINK_TARGETS.items():
-        check(ul.where(F.col("relation") == rel), "user_links", "to_id", "to", table)
-    cl = lib.catalog_links.select("relation", F.col("parent_id").alias("from_id"),
-                                  F.col("child_id").alias("to_id"))
-    for rel, table in CATALOG_PARENTS.items():
-        check(cl.where(F.col("relation") == rel), "catalog_links", "from_id", "from", table)
-    for rel, table in CATALOG_CHILDREN.items():
-        check(cl.where(F.col("relation") == rel), "catalog_links", "to_id", "to", table)
-    it = lib.interactions.select(F.lit("interaction").alias("relation"), F.col("user_id").alias("from_id"),
-                                 F.col("track_id").alias("to_id"))
-    check(it, "interactions", "from_id", "from", "listeners")
-    check(it, "interactions", "to_id", "to", "tracks")
-    return _union(parts).distinct()
+    """One row per relation row and side whose id is missing from its table.
+
+    Every relation row gives one reference (table, id) for each side, and each table of relations meets the ids of all
+    tables in one anti-join.  No aggregate stands before it, so Spark can split the references to a very popular id.
+    """
+    def references(rows: DataFrame, table_name: str, parents: dict[str, str], children: dict[str, str]) -> DataFrame:
+        def side(name: str, tables: dict[str, str]) -> Column:
+            table = F.create_map(*[F.lit(x) for pair in tables.items() for x in pair])[F.col("relation")]
+            return F.struct(F.lit(name).alias("side"), table.alias("_table"), F.col(f"{name}_id").alias("missing_id"))
+        return rows.select(F.lit(table_name).alias("table_name"), "relation", "from_id", "to_id",
+                           F.inline(F.array(side("from", parents), side("to", children)))).where("_table IS NOT NULL")
+
+    links = lib.user_links.select("relation", F.col("user_id").alias("from_id"), F.col("target_id").alias("to_id"))
+    catalog = lib.catalog_links.select("relation", F.col("parent_id").alias("from_id"), F.col("child_id").alias("to_id"))
+    scores = lib.interactions.select(F.lit("interaction").alias("relation"), F.col("user_id").alias("from_id"),
+                                     F.col("track_id").alias("to_id"))
+    rows = _union([references(links, "user_links", dict.fromkeys(USER_LINK_TARGETS, "listeners"), USER_LINK_TARGETS),
+                   references(catalog, "catalog_links", CATALOG_PARENTS, CATALOG_CHILDREN),
+                   references(scores, "interactions", {"interaction": "listeners"}, {"interaction": "tracks"})])
+    tables = sorted({"listeners", "tracks", *USER_LINK_TARGETS.values(), *CATALOG_PARENTS.values(), *CATALOG_CHILDREN.values()})
+    ids = _union([lib.table(t).select(F.lit(t).alias("_table"), F.col(KEYS[t][0]).alias("missing_id")) for t in tables])
+    missing = rows.join(ids, ["_table", "missing_id"], "left_anti")
+    return missing.select("table_name", "relation", "from_id", "to_id", "side", "missing_id").distinct()
 
 
 def shared_emails(listeners: DataFrame) -> DataFrame:

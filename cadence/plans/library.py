@@ -45,7 +45,7 @@ def _parse_job(fn, endpoint: str, hidden: list[str] = (), shown: list[str] = ("*
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         pages = _lib(spark, data_dir).api_pages
         out = new_run_dir(spark, f"parse_{endpoint}")
-        rejected = pg.rejected_pages(pages.where(F.col("endpoint") == endpoint))
+        rejected = pg.rejected_pages(pages, [endpoint])
         write_table(rejected, f"{out}/quarantine")
         return fn(pages).drop(*hidden).select(*shown)
     job.__name__ = fn.__name__.replace("parse_", "landed_")
@@ -83,14 +83,17 @@ def chosen_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.drop("available_markets", "audio_features")
 
 
-def missing_child_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Child pages each load still needs to land."""
-    pages = _lib(spark, data_dir).api_pages
+def _frontier(pages: DataFrame) -> DataFrame:
     return ingest.fetch_frontier(pages, ingest.parse_top_artists(pages), ingest.parse_followed_artists(pages),
                                  ingest.parse_artist_albums(pages), ingest.parse_saved_albums(pages),
                                  ingest.parse_user_playlists(pages))
 
 
+def missing_child_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child pages each load still needs to land."""
+    return _frontier(_lib(spark, data_dir).api_pages)
+
+
 # ------------------------------------------------------------- changes
 
 class LoadChanges:
@@ -375,7 +378,7 @@ def _part_job(name: str, relation: str, endpoints: tuple[str, ...], tables: tupl
         lib = _lib(spark, data_dir)
         out = new_run_dir(spark, name)
         pages = lib.api_pages.where(F.col("endpoint").isin(*endpoints))
-        write_table(pg.rejected_pages(pages), f"{out}/quarantine")
+        write_table(pg.rejected_pages(pages, endpoints), f"{out}/quarantine")
         if relation == "saved_album":       # other albums' tracks belong to other parts
             saved = ingest.parse_saved_albums(pages).select(F.col("album_id").alias("owner_id"))
             other = pages.where("endpoint <> 'album_tracks'")
@@ -417,27 +420,30 @@ load_saved_albums = _part_job(
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load: pages, rejected pages, tracks met, tracks without
-    features, missing child pages and the loaded listener."""
-    lib = _lib(spark, data_dir)
-    pages = lib.api_pages
-    distinct_pages = (pages.select("load_id", "endpoint", "owner_id", "page_no", "landed_at",
-                                   F.xxhash64("body").alias("h")).distinct()
+    features, missing child pages and the loaded listener (written).
+
+    The pages are copied once into a folder for each endpoint, so that every body is read and decoded once."""
+    landed, out = _lib(spark, data_dir).api_pages, new_run_dir(spark, "load_summary")
+    distinct_pages = (landed.select("load_id", "endpoint", "owner_id", "page_no", "landed_at",
+                                    F.xxhash64("body").alias("h")).distinct()
                       .groupBy("load_id").agg(F.count(F.lit(1)).alias("pages")))
-    rejected = pg.rejected_pages(pages).groupBy("load_id").agg(F.count(F.lit(1)).alias("rejected"))
-    enriched = ingest.enrich_tracks(ingest.track_copies(pages), ingest.parse_audio_features(pages))
-    tracks = enriched.groupBy("load_id").agg(F.count(F.lit(1)).alias("tracks"),
-                                             F.count_if(~F.col("has_features")).alias("no_features"))
-    frontier = (missing_child_pages(spark, data_dir).groupBy("load_id")
-                .agg(F.count(F.lit(1)).alias("frontier")))
-    profile = (ingest.parse_user_profile(pages).groupBy("load_id")
-               .agg(F.min_by("user_id", "landed_at").alias("user_id")))
-    out = (distinct_pages.join(rejected, "load_id", "left").join(tracks, "load_id", "left")
-           .join(frontier, "load_id", "left").join(profile, "load_id", "left"))
-    def z(c: str):
-        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-
-    return out.select("load_id", F.when(F.col("user_id") != "", F.col("user_id")).alias("user_id"),
-                      z("pages"), z("rejected"), z("tracks"), z("no_features"), z("frontier"))
+    pages = pg.keep_decoded(write_table(landed, f"{out}/pages", ["endpoint"]))
+    try:
+        rejected = pg.rejected_pages(pages).groupBy("load_id").agg(F.count(F.lit(1)).alias("rejected"))
+        enriched = ingest.enrich_tracks(ingest.track_copies(pages), ingest.parse_audio_features(pages))
+        tracks = enriched.groupBy("load_id").agg(F.count(F.lit(1)).alias("tracks"),
+                                                 F.count_if(~F.col("has_features")).alias("no_features"))
+        frontier = _frontier(pages).groupBy("load_id").agg(F.count(F.lit(1)).alias("frontier"))
+        profile = (ingest.parse_user_profile(pages).groupBy("load_id")
+                   .agg(F.min_by("user_id", "landed_at").alias("user_id")))
+        joined = (distinct_pages.join(rejected, "load_id", "left").join(tracks, "load_id", "left")
+                  .join(frontier, "load_id", "left").join(profile, "load_id", "left"))
+        counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                  for c in ("pages", "rejected", "tracks", "no_features", "frontier")]
+        return write_table(joined.select("load_id", F.when(F.col("user_id") != "", F.col("user_id")).alias("user_id"), *counts),
+                           f"{out}/loads")
+    finally:
+        pg.release_decoded(pages)
 
 
 def _write_without_dropped(lib: Library, out: str, tables: tuple[str, ...]) -> DataFrame:

@@ -19,6 +19,9 @@ Rules applied while decoding:
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -161,36 +164,63 @@ def decode(pages: DataFrame, endpoint: str) -> DataFrame:
     return _kept(pages, ("decode", endpoint), lambda: _decode(pages, endpoint))
 
 
-def _decode(pages: DataFrame, endpoint: str) -> DataFrame:
-    schema, _, _ = ENDPOINTS[endpoint]
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, S, True)])
-    rows = pages.where(F.col("endpoint") == endpoint).select(
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
+
+
+def _normalised(pages: DataFrame) -> DataFrame:
+    return pages.select(
         "load_id", "endpoint", "owner_id", "page_no", "landed_at",
         F.xxhash64("body").alias("body_hash"),
         _one_json_value(F.col("body")).alias("_is_json"),
         lower_json_keys(F.col("body")).alias("_norm"))
-    doc = F.from_json(F.col("_norm"), with_corrupt, {"columnNameOfCorruptRecord": CORRUPT,
-                                                      "mode": "PERMISSIVE",
-                                                      "allowNonNumericNumbers": "false"})
-    rows = rows.withColumn("doc", doc)
-    suspect = F.when(F.col("_is_json") & F.col("_norm").rlike(_NON_TEXT_VALUE), F.col("_norm"))
-    rows = rows.withColumn("_typed", F.from_json(suspect, _variant_texts(schema)))
-    reason = (F.when(~F.col("_is_json"), F.lit("invalid_json"))
-              .when(F.col("doc")[CORRUPT].isNotNull() | F.expr(
-                  f"coalesce({' OR '.join(_not_text(schema, '_typed'))}, false)"), F.lit("type_mismatch")))
+
+
+def _parsed(body: Column, schema: T.StructType) -> Column:
+    """The declared fields of a body, and the body itself in ``CORRUPT`` if they don't fit it."""
+    return F.from_json(body, T.StructType(schema.fields + [T.StructField(CORRUPT, S, True)]), _JSON_OPTIONS)
+
+
+def _suspect() -> Column:
+    """The body, if only a second look can tell whether its text fields hold texts."""
+    return F.when(F.col("_is_json") & F.col("_norm").rlike(_NON_TEXT_VALUE), F.col("_norm"))
+
+
+def _holds_no_text(schema: T.StructType, typed: str) -> Column:
+    return F.expr(f"coalesce({' OR '.join(_not_text(schema, typed))}, false)")
+
+
+def _reason(misfit: Column) -> Column:
+    return F.when(~F.col("_is_json"), F.lit("invalid_json")).when(misfit, F.lit("type_mismatch"))
+
+
+def _decode(pages: DataFrame, endpoint: str) -> DataFrame:
+    schema, _, _ = ENDPOINTS[endpoint]
+    rows = _normalised(pages.where(F.col("endpoint") == endpoint)).withColumn("doc", _parsed(F.col("_norm"), schema))
+    rows = rows.withColumn("_typed", F.from_json(_suspect(), _variant_texts(schema)))
+    reason = _reason(F.col("doc")[CORRUPT].isNotNull() | _holds_no_text(schema, "_typed"))
     return rows.select(*PAGE_COLUMNS, F.col("doc").dropFields(CORRUPT).alias("doc"),
                        reason.alias("reason"))
 
 
-def rejected_pages(pages: DataFrame) -> DataFrame:
-    """Every distinct landed page that cannot be decoded, with the reason."""
-    parts = [decode(pages, ep).where(F.col("reason").isNotNull())
-             .select("load_id", "endpoint", "owner_id", "page_no", "reason")
-             for ep in ENDPOINTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+def rejected_pages(pages: DataFrame, endpoints: Iterable[str] = tuple(ENDPOINTS)) -> DataFrame:
+    """Every distinct landed page that cannot be decoded, with the reason.
+
+    One pass over the pages looks at each body with the schema of its own endpoint.  Where a job keeps its decoded
+    pages anyway, their reasons are taken from there.
+    """
+    columns = ["load_id", "endpoint", "owner_id", "page_no", "reason"]
+    if getattr(pages, "_cadence_kept", None) is not None:
+        parts = [decode(pages, ep).where(F.col("reason").isNotNull()).select(*columns) for ep in endpoints]
+        return reduce(DataFrame.unionByName, parts).distinct()
+    rows = _normalised(pages.where(F.col("endpoint").isin(*endpoints)))
+    # A parser gets null for pages of other endpoints and then does nothing.
+    schemas = {f"_{ep}": (F.col("endpoint") == ep, ENDPOINTS[ep][0]) for ep in endpoints}
+    rows = rows.withColumns({"_corrupt_body": F.coalesce(*[_parsed(F.when(own, F.col("_norm")), schema)[CORRUPT]
+                                                           for own, schema in schemas.values()])}
+                            | {name: F.from_json(F.when(own, _suspect()), _variant_texts(schema)) for name, (own, schema) in schemas.items()})
+    misfit = reduce(Column.__or__, [_holds_no_text(schema, name) for name, (_, schema) in schemas.items()])
+    reason = _reason(F.col("_corrupt_body").isNotNull() | misfit)
+    return rows.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*columns).distinct()
 
 
 def page_items(pages: DataFrame, endpoint: str) -> DataFrame:

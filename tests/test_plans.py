@@ -40,3 +40,12 @@ def test_dislikes_are_an_anti_join_and_filters_are_pushed(spark, sf001):
     assert "EqualTo(time_signature,4)" in plan
     assert "GreaterThanOrEqual(bpm,118.5)" in plan and "LessThanOrEqual(bpm,121.5)" in plan
     assert "EqualTo(album_type,album)" in plan
+
+
+def test_landed_pages_are_read_once(spark, sf001):
+    assert plan_text(library.quarantined_pages(spark, sf001)).count("Scan parquet") == 2      # in the tree and in its details
+
+
+def test_references_meet_ids_without_aggregates_before(spark, sf001):
+    plan = accounts.broken_references(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftAnti") == 3 and plan.count("Aggregate") == 1      # a join for each table of relations
