@@ -33,7 +33,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight shards of all documents with nearly equal bytes; equal texts stay together.
 
-    Only copies that make up over 2% of a shard are divided, where one of the seven cuts falls into them.
+    Only copies that no shard has room for are divided.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     text = F.coalesce("text", F.lit(""))
