@@ -130,6 +130,20 @@ def test_shards_are_even_and_gapless(docs):
         assert sorted(shard["slot"]) == list(range(len(shard)))
 
 
+def test_large_groups_stay_in_one_shard(spark):
+    """Groups of a third of a shard stay whole, one of more than a shard is cut; sizes stay equal."""
+    groups = [0] * 700 + [g for g in range(1, 6) for _ in range(130)] + list(range(100, 350))
+    rows = spark.createDataFrame([(i, g, 1 + i % 2, "own") for i, g in enumerate(groups)], "id long, g long, size long, shard string")
+    found = shard_by_size(rows, "size", F.col("g"), F.col("id"), 4).toPandas()
+    assert sorted(found["id"]) == list(range(len(groups)))
+    bytes_of = found.groupby("shard")["size"].sum()
+    assert len(bytes_of) == 4 and np.ptp(bytes_of) <= 0.05 * bytes_of.max()
+    parts = found.groupby("g")["shard"].nunique()
+    assert parts[0] > 1 and (parts.drop(0) == 1).all()
+    for _, own in found.groupby("shard"):
+        assert sorted(own["slot"]) == list(range(len(own)))
+
+
 def test_mix_meets_its_targets(docs):
     sized = docs.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size"))
     mix = mix_sources(sized, "doc_id", "source", "size", lambda i: (5, 2, 1)[i % 3], shards=4)
@@ -249,6 +263,16 @@ def test_perspectives(spark):
     assert "<|turn|>user ann\nBye" in rows["bo"].text and "<|turn|>assistant\n<|end|>" in rows["bo"].text
 
 
+@pytest.mark.parametrize(("each", "sizes"), [(1000, [7]), (3, [3, 3, 1]), (None, [7])])
+def test_long_dialogues_are_cut_by_position(spark, each, sizes):
+    """A made-up dialogue with sparse turn numbers on both sides of a thousand, the last one without a number."""
+    numbers = [-5, 997, 999, 1000, 1002, 70_000, None]
+    turns = spark.createDataFrame([(None, t, "ann", f"line {i}") for i, t in enumerate(numbers)], "c long, t long, who string, said string")
+    rows = perspectives(turns.union(turns), "c", "t", "who", "said", turns_each=each).orderBy("part").collect()
+    assert [len(r.mask) for r in rows] == sizes and [r.part for r in rows] == list(range(len(sizes)))
+    assert [r.text[m.first:m.last] for r in rows for m in r.mask] == [f"line {i}<|end|>" for i in range(7)]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert similar_documents(none, "doc_id", "text").count() == 0
