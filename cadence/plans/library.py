@@ -1,7 +1,8 @@
 """Library ingestion jobs: landed pages -> typed rows -> merged tables.
 
-The batch load reads every landed page once per endpoint, keeps the
-decoded pages in memory/disk for the job's several consumers, merges all
+A job reads every landed page once and writes it, ready for parsing, to a
+folder for each endpoint.  The batch load keeps the decoded pages in
+memory/disk for the job's several consumers, merges all
 changes into the keyed tables and writes them entities first, then
 relations, each to a fresh directory that is complete when its
 ``_SUCCESS`` marker exists.
@@ -36,6 +37,15 @@ def _lib(spark: SparkSession, data_dir: str) -> Library:
 
 # ------------------------------------------------------------- parsing
 
+def _read_once(pages: DataFrame, home: str) -> DataFrame:
+    """The pages from a new table with a folder for each endpoint, so that parsing an endpoint reads only its pages."""
+    return write_table(pg.ready_pages(pages), f"{home}/pages", ["endpoint"])
+
+
+def _ready(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    return _read_once(_lib(spark, data_dir).api_pages, new_run_dir(spark, job))
+
+
 def quarantined_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed pages that cannot be decoded, with the reason."""
     return pg.rejected_pages(_lib(spark, data_dir).api_pages)
@@ -72,13 +82,13 @@ landed_audio_features = _parse_job(
 
 def enriched_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track copy of a load with tempo from that load's features."""
-    pages = _lib(spark, data_dir).api_pages
+    pages = _ready(spark, data_dir, "enriched_tracks")
     return ingest.enrich_tracks(ingest.track_copies(pages), ingest.parse_audio_features(pages))
 
 
 def chosen_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one copy per load and track that is written, complete copies first."""
-    pages = _lib(spark, data_dir).api_pages
+    pages = _ready(spark, data_dir, "chosen_tracks")
     chosen = ingest.first_seen_tracks(ingest.track_copies(pages), ingest.parse_audio_features(pages))
     return chosen.drop("available_markets", "audio_features")
 
@@ -91,7 +101,7 @@ def _frontier(pages: DataFrame) -> DataFrame:
 
 def missing_child_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child pages each load still needs to land."""
-    return _frontier(_lib(spark, data_dir).api_pages)
+    return _frontier(_ready(spark, data_dir, "missing_pages"))
 
 
 # ------------------------------------------------------------- changes
@@ -257,9 +267,9 @@ def _write_merged(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def _merged_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    lib = _lib(spark, data_dir)
+    lib, pages = _lib(spark, data_dir), _ready(spark, data_dir, "merge_tracks")
     return _write_merged(spark, "tracks", merge_entities(
-        lib.tracks, LoadChanges(lib.api_pages).tracks(), "track_id", TRACK_MERGE_FIELDS))
+        lib.tracks, LoadChanges(pages).tracks(), "track_id", TRACK_MERGE_FIELDS))
 
 
 def merged_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,7 +357,7 @@ def write_library(lib: Library, pages: DataFrame, out_dir: str) -> dict[str, Dat
     Each endpoint's pages are decoded once for the job's many consumers.
     Returns the written tables and the per-load, per-endpoint report.
     """
-    pg.keep_decoded(pages)
+    pages = pg.keep_decoded(_read_once(pages, out_dir))
     try:
         write_table(pg.rejected_pages(pages), f"{out_dir}/quarantine")
         written = {}
@@ -377,7 +387,7 @@ def _part_job(name: str, relation: str, endpoints: tuple[str, ...], tables: tupl
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         lib = _lib(spark, data_dir)
         out = new_run_dir(spark, name)
-        pages = lib.api_pages.where(F.col("endpoint").isin(*endpoints))
+        pages = _read_once(lib.api_pages.where(F.col("endpoint").isin(*endpoints)), out)
         write_table(pg.rejected_pages(pages, endpoints), f"{out}/quarantine")
         if relation == "saved_album":       # other albums' tracks belong to other parts
             saved = ingest.parse_saved_albums(pages).select(F.col("album_id").alias("owner_id"))
@@ -423,11 +433,9 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     features, missing child pages and the loaded listener (written).
 
     The pages are copied once into a folder for each endpoint, so that every body is read and decoded once."""
-    landed, out = _lib(spark, data_dir).api_pages, new_run_dir(spark, "load_summary")
-    distinct_pages = (landed.select("load_id", "endpoint", "owner_id", "page_no", "landed_at",
-                                    F.xxhash64("body").alias("h")).distinct()
-                      .groupBy("load_id").agg(F.count(F.lit(1)).alias("pages")))
-    pages = pg.keep_decoded(write_table(landed, f"{out}/pages", ["endpoint"]))
+    lib, out = _lib(spark, data_dir), new_run_dir(spark, "load_summary")
+    pages = pg.keep_decoded(_read_once(lib.api_pages, out))
+    distinct_pages = pages.select(*pg.PAGE_COLUMNS).distinct().groupBy("load_id").agg(F.count(F.lit(1)).alias("pages"))
     try:
         rejected = pg.rejected_pages(pages).groupBy("load_id").agg(F.count(F.lit(1)).alias("rejected"))
         enriched = ingest.enrich_tracks(ingest.track_copies(pages), ingest.parse_audio_features(pages))
@@ -448,7 +456,7 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_without_dropped(lib: Library, out: str, tables: tuple[str, ...]) -> DataFrame:
     """Write merged tables, the links without those that their owners have lost; the lost links."""
-    pages = pg.keep_decoded(lib.api_pages)
+    pages = pg.keep_decoded(_read_once(lib.api_pages, out))
     try:
         changes = LoadChanges(pages)
         merged = {}

@@ -167,7 +167,13 @@ def decode(pages: DataFrame, endpoint: str) -> DataFrame:
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
 
 
-def _normalised(pages: DataFrame) -> DataFrame:
+def ready_pages(pages: DataFrame) -> DataFrame:
+    """Landed pages with their bodies ready for parsing; pages that are ready already stay as they are.
+
+    A job that parses several endpoints writes these once and works on that table.
+    """
+    if "_norm" in pages.columns:
+        return pages
     return pages.select(
         "load_id", "endpoint", "owner_id", "page_no", "landed_at",
         F.xxhash64("body").alias("body_hash"),
@@ -195,7 +201,7 @@ def _reason(misfit: Column) -> Column:
 
 def _decode(pages: DataFrame, endpoint: str) -> DataFrame:
     schema, _, _ = ENDPOINTS[endpoint]
-    rows = _normalised(pages.where(F.col("endpoint") == endpoint)).withColumn("doc", _parsed(F.col("_norm"), schema))
+    rows = ready_pages(pages.where(F.col("endpoint") == endpoint)).withColumn("doc", _parsed(F.col("_norm"), schema))
     rows = rows.withColumn("_typed", F.from_json(_suspect(), _variant_texts(schema)))
     reason = _reason(F.col("doc")[CORRUPT].isNotNull() | _holds_no_text(schema, "_typed"))
     return rows.select(*PAGE_COLUMNS, F.col("doc").dropFields(CORRUPT).alias("doc"),
@@ -212,7 +218,7 @@ def rejected_pages(pages: DataFrame, endpoints: Iterable[str] = tuple(ENDPOINTS)
     if getattr(pages, "_cadence_kept", None) is not None:
         parts = [decode(pages, ep).where(F.col("reason").isNotNull()).select(*columns) for ep in endpoints]
         return reduce(DataFrame.unionByName, parts).distinct()
-    rows = _normalised(pages.where(F.col("endpoint").isin(*endpoints)))
+    rows = ready_pages(pages.where(F.col("endpoint").isin(*endpoints)))
     # A parser gets null for pages of other endpoints and then does nothing.
     schemas = {f"_{ep}": (F.col("endpoint") == ep, ENDPOINTS[ep][0]) for ep in endpoints}
     rows = rows.withColumns({"_corrupt_body": F.coalesce(*[_parsed(F.when(own, F.col("_norm")), schema)[CORRUPT]

@@ -49,3 +49,9 @@ def test_landed_pages_are_read_once(spark, sf001):
 def test_references_meet_ids_without_aggregates_before(spark, sf001):
     plan = accounts.broken_references(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join LeftAnti") == 3 and plan.count("Aggregate") == 1      # a join for each table of relations
+
+
+@pytest.mark.parametrize("job", [library.chosen_tracks, library.enriched_tracks, library.missing_child_pages], ids=lambda j: j.__name__)
+def test_jobs_over_several_endpoints_read_a_folder_for_each(spark, sf001, job):
+    plan = plan_text(job(spark, sf001))
+    assert "api_pages.parquet" not in plan and "PartitionFilters: [isnotnull(endpoint" in plan
