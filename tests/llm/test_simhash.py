@@ -7,7 +7,7 @@ import random
 import pytest
 import xxhash
 
-from cadence.llm import simhash
+from cadence.llm import components, simhash
 from cadence.llm.simhash import fingerprint, similar_prints
 
 
@@ -50,6 +50,22 @@ def test_similar_prints(spark, crowd):
     assert 20 < len(set(root.values())) < len(rows) - 30
 
 
+def test_no_table_is_broadcast(spark, monkeypatch):
+    plans = []
+
+    def noted(df, path, write=simhash.write_table):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, path)
+
+    for module in (components, simhash):
+        monkeypatch.setattr(module, "write_table", noted)
+    docs = spark.createDataFrame(made_up_texts(), "id long, text string, other string")
+    last = similar_prints(docs, "id", "text", crowd=2)
+    plans.append(last._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in p for p in plans) > 5
+    assert not any("Broadcast" in p for p in plans)
+
+
 def test_long_texts_are_read_in_parts(monkeypatch):
     text = "Ab cd  ef\ngh " * 40
     whole = fingerprint(text.encode())
