@@ -13,7 +13,8 @@ def connected(links: DataFrame) -> DataFrame:
 
     Each round ties larger neighbours to the smallest one seen, first from every node to its
     larger neighbours, then to its smaller ones, until every link is a node and its root.
-    Rounds are written to the shared folder, so none is computed twice.
+    Rounds are written to the shared folder, so none is computed twice.  Both sides of a join hold as many
+    nodes as the links do and are shuffled; none is gathered on the driver.
     """
     home = new_run_dir(links.sparkSession, "components")
 
@@ -24,9 +25,9 @@ def connected(links: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        stars = up(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+        stars = up(both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
         least = stars.groupBy("a").agg(F.min("b").alias("least"))
-        links = up(stars.join(least, "a").select("b", "least").toDF("a", "b").union(least.toDF("a", "b")))
+        links = up(stars.join(least.hint("merge"), "a").select("b", "least").toDF("a", "b").union(least.toDF("a", "b")))
         turn += 1
         links = write_table(links, f"{home}/turn-{turn}")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

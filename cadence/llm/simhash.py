@@ -8,6 +8,10 @@ an equal entry, which an equality join finds and a count of differing bits verif
 Equal fingerprints count once.  Where very many different ones share an entry, they are not paired
 up: fingerprints that can be turned into the same one by flipping one bit are tied to one of them,
 which leaves a group of near copies almost whole, and only pairs not connected by then are compared.
+
+Entries and links grow with the documents, and Spark takes them for smaller than they are (64 entries
+for as small as the fingerprint they come from).  So all joins shuffle both sides instead of gathering
+one on the driver.
 """
 
 from __future__ import annotations
@@ -71,13 +75,18 @@ def fingerprints(documents: DataFrame, doc_id: str, text: str, words_each: int =
         describe, "doc long, print long")
 
 
-def near_prints(prints: DataFrame, home: str, crowd: int = CROWD) -> DataFrame:
-    """Links (a, b) that tie together all different fingerprints with three or fewer differing bits."""
+def shared_entries(prints: DataFrame) -> DataFrame:
+    """(entry, print, wild, n): the 64 entries of every fingerprint, as far as another fingerprint has them too."""
     wild = F.explode(F.expr("sequence(0, 63)")).alias("wild")
     half = "(shiftrightunsigned(print, 32 * (wild div 32)) & 4294967295L & ~shiftleft(1L, wild % 32))"
     entries = prints.select("print", wild).select("print", "wild", F.expr(f"shiftleft(cast(wild AS long), 32) | {half}").alias("entry"))
     shared = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
-    met = write_table(entries.join(shared, "entry"), f"{home}/met")
+    return entries.join(shared.hint("merge"), "entry")
+
+
+def near_prints(prints: DataFrame, home: str, crowd: int = CROWD) -> DataFrame:
+    """Links (a, b) that tie together all different fingerprints with three or fewer differing bits."""
+    met = write_table(shared_entries(prints), f"{home}/met")
 
     def compared(rows: DataFrame, also: str = "true") -> DataFrame:
         """Pairs with an equal entry, at the wildcard where their halves differ or the first one if they don't."""
@@ -85,7 +94,7 @@ def near_prints(prints: DataFrame, home: str, crowd: int = CROWD) -> DataFrame:
                 for s in ("_a", "_b"))
         differ = "shiftrightunsigned(print_a ^ print_b, 32 * (wild div 32)) & 4294967295L"
         once = f"({differ}) = if(wild % 32 = 0, ({differ}) & 1L, shiftleft(1L, wild % 32))"
-        return (a.join(b.drop("wild"), "entry").where("print_a < print_b AND bit_count(print_a ^ print_b) <= 3")
+        return (a.join(b.drop("wild").hint("merge"), "entry").where("print_a < print_b AND bit_count(print_a ^ print_b) <= 3")
                 .where(once).where(also).select(F.col("print_a").alias("a"), F.col("print_b").alias("b")))
 
     links = write_table(compared(met.where(F.col("n") <= crowd)), f"{home}/links")
@@ -96,12 +105,12 @@ def near_prints(prints: DataFrame, home: str, crowd: int = CROWD) -> DataFrame:
     flips = crowded.select("print", F.explode(F.expr("concat(array(0L), transform(sequence(0, 63), i -> shiftleft(1L, i)))")).alias("flip"))
     flips = flips.select("print", F.expr("print ^ flip").alias("meeting"))      # 65 fingerprints at most meet in each
     least = flips.groupBy("meeting").agg(F.min("print").alias("least"), F.count("*").alias("n")).where("n > 1")
-    tied = flips.join(least, "meeting").where("print <> least").select(F.col("print").alias("a"), F.col("least").alias("b")).distinct()
+    tied = flips.join(least.hint("merge"), "meeting").where("print <> least").select(F.col("print").alias("a"), F.col("least").alias("b")).distinct()
     roots = connected(links.union(tied))
-    parts = many.join(roots.withColumnsRenamed({"node": "print", "root": "part"}), "print", "left").withColumn(
+    parts = many.join(roots.withColumnsRenamed({"node": "print", "root": "part"}).hint("merge"), "print", "left").withColumn(
         "part", F.coalesce("part", "print"))
     mixed = parts.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("entry")
-    rest = compared(parts.join(mixed, "entry"), "part_a <> part_b")
+    rest = compared(parts.join(mixed.hint("merge"), "entry"), "part_a <> part_b")
     return roots.toDF("a", "b").union(write_table(rest, f"{home}/rest"))
 
 
@@ -117,7 +126,7 @@ def similar_prints(documents: DataFrame, doc_id: str, text: str, words_each: int
     docs = write_table(fingerprints(documents, doc_id, text, words_each), f"{home}/prints")
     prints = write_table(docs.groupBy("print").agg(F.min("doc").alias("doc")), f"{home}/different")
     roots = connected(near_prints(prints.select("print"), home, crowd)).withColumnRenamed("node", "print")
-    parts = prints.join(roots, "print", "left").select("print", "doc", F.coalesce("root", "print").alias("root"))
-    named = parts.join(parts.groupBy("root").agg(F.min("doc").alias("component_id")), "root").select("print", "component_id")
-    return docs.join(named, "print").select(
+    parts = prints.join(roots.hint("merge"), "print", "left").select("print", "doc", F.coalesce("root", "print").alias("root"))
+    named = parts.join(parts.groupBy("root").agg(F.min("doc").alias("component_id")).hint("merge"), "root").select("print", "component_id")
+    return docs.join(named.hint("merge"), "print").select(
         F.col("doc").alias(doc_id), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
