@@ -112,3 +112,9 @@ def test_request_answers(spark, sf001, duck001):
 
 def test_playlists_to_create(spark, sf001, duck001):
     assert_same(matching.playlists_to_create(spark, sf001), duck001, sql.PLAYLISTS_TO_CREATE)
+
+
+def test_candidates_are_not_shuffled_one_by_one(spark, sf001):
+    plan = matching.recommended_tracks(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scoring = plan[plan.index("Window ["):plan.index("Generate inline(arrays_zip")]
+    assert "HashAggregate" in scoring and "Exchange" not in scoring
