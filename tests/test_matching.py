@@ -118,3 +118,14 @@ def test_candidates_are_not_shuffled_one_by_one(spark, sf001):
     plan = matching.recommended_tracks(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     scoring = plan[plan.index("Window ["):plan.index("Generate inline(arrays_zip")]
     assert "HashAggregate" in scoring and "Exchange" not in scoring
+
+
+def test_request_files_are_written_by_many_tasks(spark, sf001, tmp_path):
+    spark.conf.set("cadence.output.dir", str(tmp_path))
+    try:
+        requests = matching.playlists_to_create(spark, sf001).count()
+    finally:
+        spark.conf.unset("cadence.output.dir")
+    files = [f for folder in tmp_path.glob("*/*/chunks_by_request/request_id=*") for f in [*folder.glob("part-*")]]
+    assert len(files) == len({f.parent for f in files}) == requests
+    assert len({f.name.split("-")[1] for f in files}) > 8
