@@ -129,3 +129,10 @@ def test_request_files_are_written_by_many_tasks(spark, sf001, tmp_path):
     files = [f for folder in tmp_path.glob("*/*/chunks_by_request/request_id=*") for f in [*folder.glob("part-*")]]
     assert len(files) == len({f.parent for f in files}) == requests
     assert len({f.name.split("-")[1] for f in files}) > 8
+
+
+@pytest.mark.parametrize("job", [matching.listener_coverage])
+def test_joined_rows_are_passed_on_before_they_are_grouped(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    passed = plan[plan.index("REPARTITION_BY_NUM"):].splitlines()
+    assert "Project" in passed[1] and "Join" in passed[2]
