@@ -131,7 +131,7 @@ def test_request_files_are_written_by_many_tasks(spark, sf001, tmp_path):
     assert len({f.name.split("-")[1] for f in files}) > 8
 
 
-@pytest.mark.parametrize("job", [matching.listener_coverage])
+@pytest.mark.parametrize("job", [matching.listener_coverage, matching.time_signature_matches])
 def test_joined_rows_are_passed_on_before_they_are_grouped(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     passed = plan[plan.index("REPARTITION_BY_NUM"):].splitlines()
