@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.operators import taste
-from cadence.operators.feedback import counted_events
 from cadence.plans.store import new_run_dir, write_table
 from cadence.session import configure
 from cadence.sources.tables import Library
@@ -19,10 +18,8 @@ def predicted_likes(spark: SparkSession, data_dir: str, cutoff: str = "2026-06-2
     """
     configure(spark)
     lib, out = Library(spark, data_dir), out_dir or new_run_dir(spark, "predicted_likes")
-    counted = counted_events(lib.feedback_events, lib.listeners, lib.tracks).where("code <> 0")
-    moment = F.lit(cutoff).cast("timestamp_ntz")
-    past = write_table(taste.votes(counted.where(F.col("received_at") < moment)), f"{out}/votes")
-    later = counted.where(F.col("received_at") >= moment).select("user_id", "track_id").distinct()
+    told = write_table(taste.told(lib.feedback_events, lib.listeners, lib.tracks, F.lit(cutoff).cast("timestamp_ntz")), f"{out}/votes")
+    past, later = told.where("votes > 0").drop("later"), told.where("later").select("user_id", "track_id")
     likes, votes = past.agg(F.sum("likes"), F.sum("votes")).first()
     share = likes / votes if votes else 0.5
     if share in (0.0, 1.0) or not votes:        # nothing to tell apart yet

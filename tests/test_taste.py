@@ -54,3 +54,9 @@ def test_learns_a_plain_taste(spark):
     model = taste.learn(past, about, sounds, nothing, 0.5)
     found = taste.judge(model, pairs.where("later"), about, sounds, nothing, 0.5).join(pairs, ["user_id", "track_id"])
     assert found.where("(p_like > 0.5) = (code = 1)").count() == found.count() > 300
+
+
+def test_reads_feedback_once(spark, sf001, tmp_path):
+    """The pass over the events that gives the past votes also gives the pairs to judge."""
+    found = predicted_likes(spark, sf001, out_dir=str(tmp_path / "out"))
+    assert found.count() > 0 and not [file for file in found.inputFiles() if "feedback_events" in file]
