@@ -449,13 +449,14 @@ def tempo_coverage(lib: Library) -> DataFrame:
     anchors = source_anchors(lib).join(countries, "user_id", "left").withColumn("country", F.coalesce("country", F.lit("")))
     at, parts = ["parent_id", "route"], ["country", "source", "album_type"]
     found = (anchors.select("country", "source", *at).distinct().join(edges, at)
-             .select(*parts, F.col("track_id").alias("id"), F.lit(True).alias("track"), "with_tempo", "matchable").distinct())
+             .select(*parts, F.col("track_id").alias("id"), F.lit(True).alias("track"), "with_tempo", "matchable"))
     reached = (anchors.join(edges.select(*at, "album_type").distinct(), at)
                .select(*parts, F.col("user_id").alias("id"), F.lit(False).alias("track"), F.lit(False).alias("with_tempo"),
-                       F.lit(False).alias("matchable")).distinct())
+                       F.lit(False).alias("matchable")))
     levels = F.array(*[F.struct(*[(F.col(c) if k >> i & 1 else F.lit(None).cast("string")).alias(c) for i, c in enumerate(parts)])
                        for k in range(8)])
-    each = found.union(reached).select(F.explode(levels).alias("level"), "id", "track", "with_tempo", "matchable").distinct()
+    # With all rows of a listener or track in one task, their subtotals are made and told apart there and only counts are sent on.
+    each = gathered(lib, found.union(reached), "id", "track").distinct().select(F.explode(levels).alias("level"), "id", "track", "with_tempo", "matchable").distinct()
     return each.groupBy("level").agg(
         F.count_if(~F.col("track")).alias("listeners"), F.count_if("track").alias("tracks"),
         F.count_if("with_tempo").alias("with_tempo"), F.count_if("matchable").alias("matchable")).select("level.*", "*").drop("level")

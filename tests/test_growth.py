@@ -24,6 +24,7 @@ def tasks(df, capsys) -> int:
 @pytest.mark.parametrize("job", [
     matching.preset_track_estimates,
     matching.release_playlists,
+    matching.coverage_by_group,
 ])
 def test_more_links_more_tasks(spark, sf001, capsys, monkeypatch, job):
     few = tasks(job(spark, sf001), capsys)
