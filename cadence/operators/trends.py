@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Length of a window in hours.
 HOURS = 24
+#: Likes whose windows one task lays out, on average.
+LIKES_EACH = 100_000
 
 
 def hour_number(moment: Column) -> Column:
@@ -26,17 +28,19 @@ def trending(likes: DataFrame, listeners: DataFrame, tracks: DataFrame, most: in
 
     A like is not copied into each of its 24 windows.  It adds one at the first window that no earlier like of
     the same listener and track covers and takes it back after the last one, and a running sum over these steps, added
-    up for each country and track, gives the counts.
+    up for each country and track, gives the counts.  The number of likes decides how many tasks share the tracks, since
+    each lays out a row for every hour in which a track has likes.
     """
     home = listeners.select("user_id", F.coalesce("country", F.lit("")).alias("country"))
     of_pair = Window.partitionBy("user_id", "track_id").orderBy("hour")
     covered = (likes.select("user_id", "track_id", hour_number(F.col("event_time")).alias("hour"))
                .withColumn("opens", F.greatest(F.col("hour") - (HOURS - 1), F.lag("hour").over(of_pair) + 1)))
     known = covered.join(home, "user_id").join(tracks.select("track_id"), "track_id", "left_semi")
+    parts = likes.count() // LIKES_EACH + 1
     steps = (known.select("country", "track_id", F.inline(F.array(
                 F.struct(F.col("opens").alias("at"), F.lit(1).alias("change")),
                 F.struct((F.col("hour") + 1).alias("at"), F.lit(-1).alias("change")))))
-             .groupBy("country", "track_id", "at").agg(F.sum("change").alias("change")).where("change <> 0"))
+             .repartition(parts, "country", "track_id").groupBy("country", "track_id", "at").agg(F.sum("change").alias("change")).where("change <> 0"))
     line = Window.partitionBy("country", "track_id").orderBy("at")
     counts = (steps.withColumn("likes", F.sum("change").over(line)).withColumn("until", F.lead("at").over(line))
               .where("likes > 0"))

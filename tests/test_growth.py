@@ -6,8 +6,9 @@ import re
 
 import pytest
 
-from cadence.operators import retrieval
+from cadence.operators import retrieval, trends
 from cadence.plans import matching
+from cadence.sources.tables import Library
 
 
 def plan(df, capsys) -> str:
@@ -30,3 +31,14 @@ def test_more_links_more_tasks(spark, sf001, capsys, monkeypatch, job):
     few = tasks(job(spark, sf001), capsys)
     monkeypatch.setattr(retrieval, "LINKS_EACH", retrieval.LINKS_EACH // 100)
     assert tasks(job(spark, sf001), capsys) > 10 * few > 0
+
+
+def test_more_likes_more_tasks(spark, sf001, capsys, monkeypatch):
+    lib = Library(spark, sf001)
+
+    def job():
+        return trends.trending(lib.feedback_events.where("feedback = 'LIKE'"), lib.listeners, lib.tracks)
+
+    few = tasks(job(), capsys)
+    monkeypatch.setattr(trends, "LIKES_EACH", trends.LIKES_EACH // 100)
+    assert tasks(job(), capsys) > few > 0
