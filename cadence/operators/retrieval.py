@@ -14,8 +14,10 @@ expressed as one edge table ``(parent_id, route, track_id, bpm, ...)``:
 
 Anchors (a relation row, optionally tied to a request and its window) join
 the edge table on ``(parent_id, route)`` -- and, when windows differ per
-anchor, also on a whole-BPM bucket, so that the tempo range becomes an
-equi-join plus a residual BETWEEN and never a nested-loop join.  The track
+anchor, also on a tempo bucket, so that the tempo range becomes an
+equi-join plus a residual BETWEEN and never a nested-loop join.  Anchors
+are many and lie in the bucket of their target only; the few edges lie in
+every bucket that a target near their tempo can have.  The track
 filter (4/4, tempo) is applied to ``tracks`` before any catalogue join, so
 the fan-out through artists and albums only carries qualifying tracks.
 
@@ -64,6 +66,12 @@ LINKS_EACH = 20_000
 # Parts that a listener's new releases are compared in.
 RELEASE_PARTS = 4
 
+# Width of the buckets in which targets meet tempos, in BPM.
+BUCKET = 4.0
+
+# Tracks are looked for this far from their tempo: beyond the tolerance, so that no rounding loses a match.
+NEAR = TEMPO_TOLERANCE + 0.5
+
 _ALBUM_ROUTES = {"artist_album_track": "album", "artist_single_track": "single"}
 
 
@@ -189,13 +197,16 @@ def most_held_playlist(lib: Library) -> Column:
 
 # ------------------------------------------------------------ requests ---
 
+def target_bucket(bpm: Column) -> Column:
+    """Number of the bucket a tempo lies in; those beyond any real tempo share the outermost."""
+    return F.floor(F.greatest(F.lit(-1e15), F.least(F.lit(1e15), bpm)) / F.lit(BUCKET))
+
 def request_anchors(lib: Library, parsed: DataFrame, windowed: bool = True,
                     binned: bool = False, routes: set[str] | None = None) -> DataFrame:
     """Relation rows reached by each request's known sources.
 
     Columns: request_id, user_id, source, route, parent_id, and when
-    windowed also target, lo, hi (and bin when binned: the window's
-    buckets are attached on the small request side, before the join).
+    windowed also target, lo, hi (and bucket when binned: that of the target).
     ``routes`` keeps only sources following those routes.
     """
     reqs = parsed.where(F.col("valid")) if windowed else parsed
@@ -212,7 +223,7 @@ def request_anchors(lib: Library, parsed: DataFrame, windowed: bool = True,
         relations = sorted({rel for rel, route in SOURCE_ROUTES.values() if route in routes})
         links = links.where(F.col("relation").isin(*relations))
     if binned:
-        per_source = explode_bins(per_source)
+        per_source = per_source.withColumn("bucket", target_bucket(F.col("target")))
     links = links.select("user_id", "relation", F.col("target_id").alias("parent_id"))
     return per_source.join(links, ["user_id", "relation"]).drop("relation")
 
@@ -226,9 +237,9 @@ def request_bag(lib: Library, parsed: DataFrame) -> DataFrame:
     """
     valid = parsed.where(F.col("valid"))
     bins = explode_bins(valid.select("lo", "hi")).select("bin").distinct()
-    tracks = binned_tracks(lib, bins)
+    tracks = binned_tracks(lib, bins).drop("bin")
     out_cols = ["request_id", "user_id", "source", "track_id", "bpm", "target"]
-    in_window = F.col("bpm").between(F.col("lo"), F.col("hi"))
+    in_window = F.col("bpm").between(F.col("target") - F.lit(TEMPO_TOLERANCE), F.col("target") + F.lit(TEMPO_TOLERANCE))
 
     direct = request_anchors(lib, parsed, routes={"track"})
     direct_rows = (direct.join(tracks.withColumnRenamed("track_id", "parent_id"), "parent_id")
@@ -236,8 +247,9 @@ def request_bag(lib: Library, parsed: DataFrame) -> DataFrame:
 
     hop_routes = set(r for _, r in SOURCE_ROUTES.values()) - {"track"}
     anchors = request_anchors(lib, parsed, binned=True, routes=hop_routes)
-    edges = route_edges(lib, tracks, hop_routes)
-    hop_rows = (anchors.join(edges, ["parent_id", "route", "bin"])
+    near = F.sequence(target_bucket(F.col("bpm") - F.lit(NEAR)), target_bucket(F.col("bpm") + F.lit(NEAR)))
+    edges = route_edges(lib, tracks, hop_routes).withColumn("bucket", F.explode(near))
+    hop_rows = (anchors.join(edges, ["parent_id", "route", "bucket"])
                 .where(in_window).select(*out_cols))
     return direct_rows.unionByName(hop_rows)
 

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from cadence.operators import retrieval, trends
+from cadence.operators.requests import parse_requests
 from cadence.plans import matching
 from cadence.sources.tables import Library
 
@@ -42,3 +43,16 @@ def test_more_likes_more_tasks(spark, sf001, capsys, monkeypatch):
     few = tasks(job(), capsys)
     monkeypatch.setattr(trends, "LIKES_EACH", trends.LIKES_EACH // 100)
     assert tasks(job(), capsys) > few > 0
+
+
+@pytest.mark.parametrize("job", [
+    matching.playlist_chunk_rows,
+])
+def test_links_are_sent_once_for_each_request(spark, sf001, capsys, job):
+    """The target's own bucket is enough for a link to meet all tracks in the window."""
+    lib = Library(spark, sf001)
+    parsed = parse_requests(lib.bpm_requests).where("valid")
+    hops = retrieval.ALL_ROUTES - {"track"}
+    assert (retrieval.request_anchors(lib, parsed, binned=True, routes=hops).count()
+            == retrieval.request_anchors(lib, parsed, routes=hops).count() > 0)
+    assert "bucket#" in plan(job(spark, sf001), capsys)
