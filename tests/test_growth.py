@@ -48,6 +48,7 @@ def test_more_likes_more_tasks(spark, sf001, capsys, monkeypatch):
 @pytest.mark.parametrize("job", [
     matching.playlist_chunk_rows,
     matching.replayed_requests,
+    matching.answer_requests_live_feedback,
 ])
 def test_links_are_sent_once_for_each_request(spark, sf001, capsys, job):
     """The target's own bucket is enough for a link to meet all tracks in the window."""
