@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadence.operators import feedback
 from cadence.sources.tables import Library, read_stream
-from cadence.streaming.sinks import read_batches, use_rocksdb_state, write_batch
+from cadence.streaming.sinks import read_batches, read_once, use_rocksdb_state, write_batch
 
 SCORE_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("track_id", T.StringType()),
@@ -32,8 +32,9 @@ def start_feedback_fold(lib: Library, events: DataFrame, out_dir: str,
     listeners, tracks = lib.listeners, lib.tracks
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(feedback.refused_events(batch, listeners, tracks), f"{out_dir}/refused", batch_id)
-        write_batch(feedback.accepted_scores(batch, listeners, tracks), f"{out_dir}/scores", batch_id)
+        with read_once(batch):
+            write_batch(feedback.refused_events(batch, listeners, tracks, distinct=True), f"{out_dir}/refused", batch_id)
+            write_batch(feedback.accepted_scores(batch, listeners, tracks), f"{out_dir}/scores", batch_id)
 
     writer = (events.dropDuplicates(["event_id"]).writeStream
               .foreachBatch(per_batch)

@@ -8,8 +8,9 @@ import pytest
 
 from cadence.operators import retrieval, trends
 from cadence.operators.requests import parse_requests
-from cadence.plans import matching
+from cadence.plans import matching, streams
 from cadence.sources.tables import Library
+from cadence.streaming import feedback
 
 
 def plan(df, capsys) -> str:
@@ -58,3 +59,19 @@ def test_links_are_sent_once_for_each_request(spark, sf001, capsys, job):
     assert (retrieval.request_anchors(lib, parsed, binned=True, routes=hops).count()
             == retrieval.request_anchors(lib, parsed, routes=hops).count() > 0)
     assert "bucket#" in plan(job(spark, sf001), capsys)
+
+
+@pytest.mark.parametrize("module, job", [
+    (feedback, streams.feedback_stream_scores),
+])
+def test_batches_are_read_once(spark, sf001, monkeypatch, module, job):
+    """Every output of a micro-batch is written from the rows kept on disk."""
+    kept, write = [], module.write_batch
+
+    def watched(df, *args):
+        kept.append("InMemoryRelation" in df._jdf.queryExecution().withCachedData().toString())
+        write(df, *args)
+
+    monkeypatch.setattr(module, "write_batch", watched)
+    job(spark, sf001)
+    assert kept and all(kept)
