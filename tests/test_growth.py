@@ -10,7 +10,7 @@ from cadence.operators import retrieval, trends
 from cadence.operators.requests import parse_requests
 from cadence.plans import matching, streams
 from cadence.sources.tables import Library
-from cadence.streaming import feedback
+from cadence.streaming import feedback, sessions
 
 
 def plan(df, capsys) -> str:
@@ -63,6 +63,7 @@ def test_links_are_sent_once_for_each_request(spark, sf001, capsys, job):
 
 @pytest.mark.parametrize("module, job", [
     (feedback, streams.feedback_stream_scores),
+    (sessions, streams.feedback_by_request),
 ])
 def test_batches_are_read_once(spark, sf001, monkeypatch, module, job):
     """Every output of a micro-batch is written from the rows kept on disk."""
