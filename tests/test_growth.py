@@ -30,20 +30,15 @@ def tasks(df, capsys) -> int:
     matching.coverage_by_group,
 ])
 def test_more_links_more_tasks(spark, sf001, capsys, monkeypatch, job):
-    few = tasks(job(spark, sf001), capsys)
-    monkeypatch.setattr(retrieval, "LINKS_EACH", retrieval.LINKS_EACH // 100)
-    assert tasks(job(spark, sf001), capsys) > 10 * few > 0
+    monkeypatch.setattr(retrieval, "LINKS_EACH", 200)
+    assert tasks(job(spark, sf001), capsys) == Library(spark, sf001).user_links.count() // 200 + 1 > 40
 
 
 def test_more_likes_more_tasks(spark, sf001, capsys, monkeypatch):
     lib = Library(spark, sf001)
-
-    def job():
-        return trends.trending(lib.feedback_events.where("feedback = 'LIKE'"), lib.listeners, lib.tracks)
-
-    few = tasks(job(), capsys)
-    monkeypatch.setattr(trends, "LIKES_EACH", trends.LIKES_EACH // 100)
-    assert tasks(job(), capsys) > few > 0
+    likes = lib.feedback_events.where("feedback = 'LIKE'")
+    monkeypatch.setattr(trends, "LIKES_EACH", 200)
+    assert tasks(trends.trending(likes, lib.listeners, lib.tracks), capsys) == likes.count() // 200 + 1 > 20
 
 
 @pytest.mark.parametrize("job", [
