@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadence.operators import retrieval, trends
 from cadence.operators.requests import parse_requests
@@ -56,6 +57,43 @@ def test_links_are_sent_once_for_each_request(spark, sf001, capsys, job):
     assert "bucket#" in plan(job(spark, sf001), capsys)
 
 
+def test_links_are_sent_once_for_all_requests_of_a_bucket(spark, sf001):
+    """Three times as many requests of the same listeners, made up by repeating them, send no more links."""
+    lib = Library(spark, sf001)
+    valid = parse_requests(lib.bpm_requests).where("valid")
+    more = valid.withColumn("request_id", F.expr("explode(array(request_id, -request_id - 1, -request_id - 1000000))"))
+    once, thrice = (retrieval.request_anchors(lib, retrieval.joint_requests(r), binned=True).count() for r in (valid, more))
+    assert once == thrice > 0
+    assert retrieval.request_bag(lib, more).count() == 3 * retrieval.request_bag(lib, valid).count() > 0
+
+
+def times_sent(spark, df) -> int:
+    """How often rows of feedback events are sent on their way to the result, with no table small enough to broadcast."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = lambda line: len(re.match(r"[\s:+\-*]*", line)[0])
+    at = next(i for i, line in enumerate(lines) if re.search(r"FileScan parquet \[event_id", line))
+    sent, level = 0, depth(lines[at])
+    for line in reversed(lines[:at]):
+        if depth(line) < level:
+            level = depth(line)
+            sent += " Exchange " in f" {line.strip(' :+-*')}"
+    return sent
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins as planned for tables that are too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_past_scores_send_feedback_once(spark, sf001, large_tables):
+    """Once to the listener and track it is about, and once more with the answers of a request."""
+    assert times_sent(spark, matching.replayed_requests(spark, sf001)) == 2
+
+
 @pytest.mark.parametrize("module, job", [
     (feedback, streams.feedback_stream_scores),
     (sessions, streams.feedback_by_request),
