@@ -49,7 +49,7 @@ def disliked_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listener/track pairs disliked on balance after all feedback."""
     lib = _lib(spark, data_dir)
     return feedback.disliked(
-        feedback.net_feedback(lib.feedback_events, lib.interactions, lib.listeners, lib.tracks))
+        feedback.net_feedback(lib.feedback_events, lib.interactions, lib.listeners, lib.tracks, below=0))
 
 
 def feedback_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

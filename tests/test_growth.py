@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cadence.operators import feedback as scores
 from cadence.operators import retrieval, trends
 from cadence.operators.requests import parse_requests
 from cadence.plans import matching, streams
@@ -94,6 +95,27 @@ def test_past_scores_send_feedback_once(spark, sf001, large_tables):
     assert times_sent(spark, matching.replayed_requests(spark, sf001)) == 2
 
 
+def test_net_scores_send_feedback_once_for_each_table(spark, sf001, large_tables):
+    """Once to meet the stored scores, then to look up the listener and the track."""
+    lib = Library(spark, sf001)
+    assert times_sent(spark, scores.net_feedback(lib.feedback_events, lib.interactions, lib.listeners, lib.tracks)) == 3
+
+
+def test_net_scores_below_zero(spark):
+    """Made-up feedback: all but listener x and track y are known; event 1 comes twice."""
+    at = "timestamp_ntz'2026-06-01 00:00:00'"
+    events = spark.createDataFrame(
+        [(1, "u", "t", "LIKE"), (1, "u", "t", "LIKE"), (2, "u", "s", "DISLIKE"), (3, "x", "t", "LIKE"), (4, "x", "s", "DISLIKE"),
+         (5, "u", "y", "DISLIKE"), (6, "u", "r", "LIKE")], "event_id long, user_id string, track_id string, feedback string")
+    stored = spark.createDataFrame([("u", "t", -2), ("x", "t", -1), ("u", "r", -1), ("u", "y", 1)], "user_id string, track_id string, feedback long")
+    listeners = spark.createDataFrame([("u",)], "user_id string")
+    tracks = spark.createDataFrame([("r",), ("s",), ("t",)], "track_id string")
+    tables = (events.withColumn("received_at", F.expr(at)), stored.withColumns({"created_at": F.expr(at), "updated_at": F.expr(at)}), listeners, tracks)
+    found = {tuple(r)[:3] for r in scores.net_feedback(*tables).collect()}
+    assert found == {("u", "t", -1), ("u", "s", -1), ("x", "t", -1), ("u", "r", 0), ("u", "y", 1)}
+    assert {tuple(r)[:3] for r in scores.net_feedback(*tables, below=0).collect()} == {r for r in found if r[2] < 0}
+
+
 @pytest.mark.parametrize("module, job", [
     (feedback, streams.feedback_stream_scores),
     (sessions, streams.feedback_by_request),
